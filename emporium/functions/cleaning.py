@@ -17,8 +17,13 @@ BRONZE_NULL_TOKENS = ("nan", "None", "NaT", "")
 OPERATIONAL_NULL_TOKENS = ("nan", "NaN", "None", "NaT", "none", "null", "NULL", "")
 
 # Accepted timestamp layouts, tried in this order; the first that fits the whole text wins.
-# Single pattern letters also accept unpadded fields, as strptime does.
+# Single pattern letters also accept unpadded fields, as strptime does. Each layout has the
+# shape of text it can parse, checked first so that text of another shape never reaches the
+# parser (a failed parse costs far more than a regular-expression test).
 TIMESTAMP_LAYOUTS = ("yyyy-M-d H:m:s", "yyyy-M-d'T'H:m:s", "yyyy-M-d")
+TIMESTAMP_SHAPES = (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+                    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+                    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
 
 # Substrings that make a column date-like, then text-like, when coercing by name.
 DATE_NAME_MARKERS = ("date", "timestamp", "approved_at")
@@ -44,10 +49,10 @@ def nullify_tokens(c: Column | str, tokens=OPERATIONAL_NULL_TOKENS) -> Column:
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_timestamp(c: Column | str, layouts=TIMESTAMP_LAYOUTS) -> Column:
+def parse_timestamp(c: Column | str, layouts=TIMESTAMP_LAYOUTS, shapes=TIMESTAMP_SHAPES) -> Column:
     """A ``timestamp_ntz`` read with the first layout that fits the whole text, else null."""
     c = _col(c)
-    attempts = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in layouts]
+    attempts = [F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(fmt))) for fmt, shape in zip(layouts, shapes)]
     return F.coalesce(*attempts).cast(T.TimestampNTZType())
 
 

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows identical in every column count once (hash aggregate with map-side combine)."""
+def distinct_rows(df: DataFrame, partition_key: Sequence[str] = ()) -> DataFrame:
+    """Rows identical in every column count once.
+
+    With ``partition_key``, rows are hash-partitioned on that key first; the
+    duplicate removal runs inside those partitions (copies share the key), and
+    later joins or aggregations on the key reuse the partitioning instead of
+    shuffling again.
+    """
+    if partition_key:
+        return df.repartition(*[F.col(c) for c in partition_key]).dropDuplicates()
     return df.dropDuplicates()
 
 

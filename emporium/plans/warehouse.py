@@ -137,7 +137,7 @@ SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: total paid, most instalments, and the type of the lowest payment_sequential."""
-    return (distinct_rows(payments).groupBy("order_id").agg(
+    return (distinct_rows(payments, ["order_id"]).groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value_total"),
         F.max("payment_installments").alias("payment_installments_max"),
         F.min_by("payment_type", F.struct("payment_sequential", "payment_type")).alias("payment_type_main")))
@@ -154,7 +154,7 @@ FROM p GROUP BY order_id
 
 def review_rollup(reviews: DataFrame) -> DataFrame:
     """Per order: mean review score and number of (distinct) review rows."""
-    return (distinct_rows(reviews).groupBy("order_id").agg(
+    return (distinct_rows(reviews, ["order_id"]).groupBy("order_id").agg(
         F.avg("review_score").alias("review_score_avg"), F.count("*").alias("n_reviews")))
 
 
@@ -168,8 +168,8 @@ SELECT order_id, avg(review_score) AS review_score_avg, count(*) AS n_reviews FR
 
 def build_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The gold fact: one row per distinct item of a known order, with order dates, status and rollups."""
-    o = distinct_rows(orders)
-    i = distinct_rows(items)
+    o = distinct_rows(orders, ["order_id"])
+    i = distinct_rows(items, ["order_id"])
     pay = payment_rollup(payments)
     rev = review_rollup(reviews).select("order_id", "review_score_avg")
     joined = i.join(o, "order_id", "inner").join(pay, "order_id", "left").join(rev, "order_id", "left")

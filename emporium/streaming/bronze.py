@@ -43,6 +43,7 @@ def write_bronze_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch = batch.persist()
     log = []
     rejects = []
+    parsed = []
     for topic in TOPICS:
         rows = bronze_rows(batch, topic).persist()
         names = [f.name for f in TOPIC_FIELDS[topic]]
@@ -56,13 +57,15 @@ def write_bronze_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             log.append((topic, written, batch_id))
         rejects.append(rows.where(F.col("_reject").isNotNull()).select(
             "topic", "partition", "offset", "value", F.col("_reject").alias("reason")))
-        rows.unpersist()
+        parsed.append(rows)
     all_rejects = rejects[0]
     for r in rejects[1:]:
         all_rejects = all_rejects.unionByName(r)
-    all_rejects.coalesce(1).write.mode("overwrite").parquet(f"{root}/{REJECTS}/batch_id={batch_id}")
+    all_rejects.write.mode("overwrite").parquet(f"{root}/{REJECTS}/batch_id={batch_id}")
     spark.createDataFrame([(t, n) for t, n, _ in log], "topic string, row_count long").coalesce(1).write.mode(
         "overwrite").parquet(f"{root}/{BATCH_LOG}/batch_id={batch_id}")
+    for rows in parsed:
+        rows.unpersist()
     batch.unpersist()
 
 
