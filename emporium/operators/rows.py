@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def distinct_rows(df: DataFrame, partition_key: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows identical in every column count once.
 
-    With ``partition_key``, rows are hash-partitioned on that key first; the
-    duplicate removal runs inside those partitions (copies share the key), and
-    later joins or aggregations on the key reuse the partitioning instead of
-    shuffling again.
+    A hash aggregate on all columns: copies are merged on the map side before
+    the shuffle, so even a group of copies holding a large share of the rows
+    crosses the network as one row per task. (Partitioning on a business key
+    first would save a later shuffle but send every copy of a hot key to one
+    task.)
     """
-    if partition_key:
-        return df.repartition(*[F.col(c) for c in partition_key]).dropDuplicates()
     return df.dropDuplicates()
 
 

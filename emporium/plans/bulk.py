@@ -102,7 +102,7 @@ def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_
         "silver_orders": (distinct_rows(bronze["order_headers"]), ("order_id",)),
         "silver_order_items": (distinct_rows(bronze["order_lines"]), ("order_id", "order_item_id")),
         "silver_order_payments": (distinct_rows(bronze["payments"]), ("order_id", "payment_sequential")),
-        "silver_order_reviews": (silver_reviews(bronze["reviews"]), ("review_id", "order_id")),
+        "silver_reviews": (silver_reviews(bronze["reviews"]), ("review_id", "order_id")),
     }
     counts = []
     for name, (df, key) in silver.items():
@@ -110,7 +110,7 @@ def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_
         counts.append((name, read_published(spark, f"{silver_root}/{name}").count()))
     s = {name: read_published(spark, f"{silver_root}/{name}") for name in silver}
     fact = build_fact(s["silver_orders"], s["silver_order_items"], s["silver_order_payments"],
-                      s["silver_order_reviews"])
+                      s["silver_reviews"])
     publish_fact(fact, gold_root)
     counts.append(("fact_order_items", read_fact(spark, gold_root).count()))
     return spark.createDataFrame(counts, "table_name string, rows_written long")

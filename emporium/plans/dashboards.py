@@ -253,6 +253,78 @@ FROM w
 """
 
 
+def seller_scorecard(fact: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per seller: revenue, items, orders, on-time rate of delivered orders and mean review.
+
+    Items are first reduced to (seller, order) pairs with map-side combining, so
+    a seller holding a large share of all items is spread over tasks by order
+    before the per-seller totals.
+    """
+    delivered = F.col("order_status") == "delivered"
+    on_time = delivered & (F.col("delivered_customer_date_key") > 0) & (
+        F.col("delivered_customer_date_key") <= F.col("estimated_delivery_date_key"))
+    pairs = fact.groupBy("seller_id", "order_id").agg(
+        F.sum(_revenue()).alias("revenue"), F.count("*").alias("items"),
+        F.max(delivered.cast("int")).alias("_delivered"), F.max(on_time.cast("int")).alias("_on_time"),
+        F.max("review_score").alias("_score"))
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("items").alias("items"), F.count("*").alias("orders"),
+        F.sum("_delivered").alias("_delivered"), F.sum("_on_time").alias("_on_time"),
+        F.avg(F.when(F.col("_score") > 0, F.col("_score"))).alias("avg_review"))
+    places = distinct_rows(merchants.select("seller_id", "seller_city", "seller_state")).dropDuplicates(["seller_id"])
+    out = lookup_join(per_seller, places, "seller_id", "left")
+    return out.select("seller_id", "seller_city", "seller_state", "revenue", "items", "orders",
+                      F.try_divide(F.col("_on_time").cast("double"), F.col("_delivered")).alias("on_time_rate"),
+                      "avg_review")
+
+
+SELLER_SCORECARD_SQL = f"""
+WITH {_FACT_CTE},
+p AS (SELECT seller_id, order_id, sum(price + freight_value) AS revenue, count(*) AS items,
+             max(CASE WHEN order_status = 'delivered' THEN 1 ELSE 0 END) AS d,
+             max(CASE WHEN order_status = 'delivered' AND delivered_customer_date_key > 0
+                       AND delivered_customer_date_key <= estimated_delivery_date_key THEN 1 ELSE 0 END) AS t,
+             max(review_score) AS sc
+      FROM f GROUP BY 1, 2),
+s AS (SELECT seller_id, sum(revenue) AS revenue, sum(items) AS items, count(*) AS orders, sum(d) AS d, sum(t) AS t,
+             avg(CASE WHEN sc > 0 THEN sc END) AS avg_review FROM p GROUP BY 1),
+m AS (SELECT seller_id, min(seller_city) AS seller_city, min(seller_state) AS seller_state
+      FROM (SELECT DISTINCT seller_id, seller_city, seller_state FROM merchants) GROUP BY 1)
+SELECT s.seller_id, m.seller_city, m.seller_state, s.revenue, s.items, s.orders,
+       CAST(s.t AS DOUBLE) / nullif(s.d, 0) AS on_time_rate, s.avg_review
+FROM s LEFT JOIN m ON s.seller_id = m.seller_id
+"""
+
+
+def delivery_performance(fact: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, mean days from purchase to delivery, and the late share."""
+    orders = order_level(fact).where((F.col("order_status") == "delivered") &
+                                     (F.col("delivered_customer_date_key") > 0))
+    states = distinct_rows(buyers.select("customer_id", "customer_state"))
+    days = F.datediff(key_to_date("delivered_customer_date_key"), key_to_date("purchase_date_key"))
+    late = F.col("delivered_customer_date_key") > F.col("estimated_delivery_date_key")
+    joined = orders.select("order_id", "customer_id", days.alias("_days"), late.alias("_late")).join(
+        states, "customer_id", "left")
+    return joined.groupBy("customer_state").agg(
+        F.count("*").alias("delivered_orders"), F.avg("_days").alias("avg_delivery_days"),
+        (F.count_if("_late") / F.count("*")).alias("late_share"))
+
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH {_FACT_CTE}, {_ORDERS_CTE}, b AS (SELECT DISTINCT customer_id, customer_state FROM buyers),
+d AS (SELECT og.order_id, og.customer_id,
+             date_diff('day', make_date(purchase_date_key // 10000, (purchase_date_key // 100) % 100,
+                                        purchase_date_key % 100),
+                       make_date(delivered_customer_date_key // 10000, (delivered_customer_date_key // 100) % 100,
+                                 delivered_customer_date_key % 100)) AS days,
+             delivered_customer_date_key > estimated_delivery_date_key AS late
+      FROM og WHERE order_status = 'delivered' AND delivered_customer_date_key > 0)
+SELECT b.customer_state, count(*) AS delivered_orders, avg(days) AS avg_delivery_days,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM d LEFT JOIN b ON d.customer_id = b.customer_id GROUP BY b.customer_state
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a source folder
 
 def kpi_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,3 +368,13 @@ def service_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_behavior_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekday_behavior(fact_from_tables(Tables(spark, source_dir)))
+
+
+def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return seller_scorecard(fact_from_tables(t), t.merchants)
+
+
+def delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return delivery_performance(fact_from_tables(t), t.buyers)

@@ -27,9 +27,9 @@ FORECAST_FEATURES = ("time_idx", "month_num", "lag_1", "lag_2", "lag_3")
 
 def base_sales(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Delivered orders that have payments, with the sum of their payments."""
-    delivered = distinct_rows(orders.where(F.col("order_status") == "delivered"), ["order_id"]).select(
+    delivered = distinct_rows(orders.where(F.col("order_status") == "delivered")).select(
         "order_id", "customer_id", "order_purchase_timestamp")
-    paid = distinct_rows(payments, ["order_id"]).groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
+    paid = distinct_rows(payments).groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
     return delivered.join(paid, "order_id", "inner")
 
 

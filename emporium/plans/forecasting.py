@@ -263,10 +263,13 @@ def recursive_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans.write_back import append_results
     features = _features(spark, source_dir)
     workspace = new_workspace(spark, "forecast")
     forecast_selection(features, workspace)
-    return forecast_inference(features, workspace)
+    out = forecast_inference(features, workspace)
+    append_results(out, f"{workspace}/results", "sales_forecast")
+    return out
 
 
 def forecast_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ CASES = [
     ("payment_mix", d.payment_mix_job, d.PAYMENT_MIX_SQL),
     ("service_kpis", d.service_kpis_job, d.SERVICE_KPIS_SQL),
     ("weekday_behavior", d.weekday_behavior_job, d.WEEKDAY_BEHAVIOR_SQL),
+    ("seller_scorecard", d.seller_scorecard_job, d.SELLER_SCORECARD_SQL),
+    ("delivery_performance", d.delivery_performance_job, d.DELIVERY_PERFORMANCE_SQL),
 ]
 
 
