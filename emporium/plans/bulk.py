@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from emporium.functions.cleaning import PRODUCT_RENAMES, coerce_by_name, whole_number
 from emporium.operators.rows import distinct_rows
-from emporium.plans.warehouse import (build_fact, silver_customers, silver_products, silver_reviews,
-                                      silver_sellers, zip_points)
+from emporium.plans.warehouse import (FACT_ORDER_ITEMS_SQL, SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL,
+                                      SILVER_REVIEWS_SQL, SILVER_SELLERS_SQL, build_fact, silver_customers,
+                                      silver_products, silver_reviews, silver_sellers, zip_points)
 from emporium.session import new_workspace
 from emporium.sources.sinks import (append_table, has_data_files, insert_if_absent, publish_version,
                                     read_published, seed_if_empty)
@@ -210,3 +211,25 @@ SELECT product_id,
        CASE WHEN isnan(product_photos_qty) THEN NULL ELSE TRY_CAST(trunc(product_photos_qty) AS INTEGER) END AS product_photos_qty
 FROM catalog
 """
+
+BRONZE_BULK_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_appended FROM {n}" for n in SOURCE_TABLES)
+
+WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql})" for name, sql in (
+        ("silver_customers", SILVER_CUSTOMERS_SQL), ("silver_sellers", SILVER_SELLERS_SQL),
+        ("silver_products", SILVER_PRODUCTS_SQL), ("silver_reviews", SILVER_REVIEWS_SQL),
+        ("silver_orders", "SELECT DISTINCT * FROM order_headers"),
+        ("silver_order_items", "SELECT DISTINCT * FROM order_lines"),
+        ("silver_order_payments", "SELECT DISTINCT * FROM payments"),
+        ("fact_order_items", FACT_ORDER_ITEMS_SQL)))
+
+WAREHOUSE_BOOTSTRAP_SQL = FACT_ORDER_ITEMS_SQL
+
+SEED_REFERENCE_TABLES_SQL = """
+SELECT 'geo_points' AS table_name, count(*) AS rows_loaded FROM geo_points
+UNION ALL SELECT 'buyers', count(DISTINCT customer_id) FROM buyers
+UNION ALL SELECT 'merchants', count(DISTINCT seller_id) FROM merchants
+UNION ALL SELECT 'catalog', count(DISTINCT product_id) FROM catalog
+UNION ALL SELECT 'category_names', count(DISTINCT product_category_name) FROM category_names
+"""

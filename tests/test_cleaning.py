@@ -21,6 +21,11 @@ CASES = [
     ("dedup_transactions", integrity.dedup_transactions_job, integrity.DEDUP_TRANSACTIONS_SQL),
     ("coerce_by_name", bulk.coerce_by_name_job, bulk.COERCE_BY_NAME_SQL),
     ("repair_integers", bulk.repair_integers_job, bulk.REPAIR_INTEGERS_SQL),
+    ("bronze_bulk_load", bulk.bronze_bulk_load_job, bulk.BRONZE_BULK_LOAD_SQL),
+    ("warehouse_refresh", bulk.warehouse_refresh_job, bulk.WAREHOUSE_REFRESH_SQL),
+    ("warehouse_bootstrap", bulk.warehouse_bootstrap_job, bulk.WAREHOUSE_BOOTSTRAP_SQL),
+    ("seed_reference_tables", bulk.seed_reference_tables_job, bulk.SEED_REFERENCE_TABLES_SQL),
+    ("fact_order_items", bulk.fact_order_items_job, bulk.FACT_ORDER_ITEMS_SQL),
     ("order_batches", extract.order_batches_job, extract.ORDER_BATCHES_SQL),
     ("incremental_extract", extract.incremental_extract_job, extract.INCREMENTAL_EXTRACT_SQL),
     ("child_rows", extract.child_rows_job, extract.CHILD_ROWS_SQL),
