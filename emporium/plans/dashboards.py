@@ -1,11 +1,11 @@
-"""Dashboard queries over the gold order-item fact.
+"""Dashboard queries over the gold tables.
 
 Revenue is ``sum(price + freight_value)`` over fact rows. Order-level
-measures first reduce the fact to one row per order: the fact leaves its
-joins hash-partitioned by ``order_id``, so that reduction needs no extra
-shuffle, and distinct-order counts become plain counts afterwards. An
-order's payment total repeats on each of its items, so it is only ever
-summed at order grain.
+measures read the order-grain summary (one row per order of the fact, with its
+item revenue), so distinct-order counts are plain counts and an order's
+payment total, which repeats on each of its items in the fact, is summed once.
+Category and seller views read the order-item fact. The jobs read the
+published gold tables of the source snapshot (``emporium.plans.gold``).
 """
 
 from __future__ import annotations
@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import day_name, is_weekend, iso_weekday, key_to_date
 from emporium.operators.rows import distinct_rows, lookup_join
-from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, SILVER_PRODUCTS_SQL, fact_from_tables, silver_products
+from emporium.plans.gold import gold_fact, gold_orders, order_summary
+from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, SILVER_PRODUCTS_SQL, silver_products
 from emporium.sources.tables import Tables
 
-_ORDER_COLUMNS = ["customer_id", "order_status", "purchase_date_key", "approved_date_key",
-                  "delivered_carrier_date_key", "delivered_customer_date_key", "estimated_delivery_date_key",
-                  "payment_value_total", "payment_installments_max", "payment_type_main", "review_score"]
-
 
 def _revenue() -> F.Column:
     return F.col("price") + F.col("freight_value")
@@ -33,16 +30,14 @@ def _year_month(key: str = "purchase_date_key") -> list[F.Column]:
 
 def order_level(fact: DataFrame) -> DataFrame:
     """One row per order: its order-level columns, item revenue and item count."""
-    return fact.groupBy("order_id").agg(
-        *[F.max(c).alias(c) for c in _ORDER_COLUMNS],
-        F.sum(_revenue()).alias("revenue"), F.count("*").alias("items"))
+    return order_summary(fact)
 
 
 # --------------------------------------------------------------------------- headline figures
 
-def kpi_summary(fact: DataFrame) -> DataFrame:
-    """Revenue, orders, average order value and mean review (orders scoring above 0)."""
-    return order_level(fact).agg(
+def kpi_summary(orders: DataFrame) -> DataFrame:
+    """Revenue, orders, average order value and mean review (orders scoring above 0), from the order summary."""
+    return orders.agg(
         F.sum("revenue").alias("revenue"), F.count("*").alias("orders"),
         F.avg(F.when(F.col("review_score") > 0, F.col("review_score"))).alias("avg_review"),
     ).select("revenue", "orders", F.try_divide("revenue", "orders").alias("avg_order_value"), "avg_review")
@@ -65,11 +60,9 @@ FROM og
 
 # --------------------------------------------------------------------------- time trends
 
-def monthly_trend(fact: DataFrame) -> DataFrame:
-    """Revenue and orders per year and month of purchase."""
-    per_order = fact.groupBy("order_id", *_year_month()).agg(F.sum(_revenue()).alias("revenue"))
-    return per_order.groupBy("year", "month").agg(F.sum("revenue").alias("revenue"),
-                                                  F.count("*").alias("orders"))
+def monthly_trend(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per year and month of purchase, from the order summary."""
+    return orders.groupBy(*_year_month()).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
 
 
 MONTHLY_TREND_SQL = f"""
@@ -120,13 +113,13 @@ FROM t LEFT JOIN t p ON p.year = t.year - 1 AND p.month = t.month
 
 # --------------------------------------------------------------------------- breakdowns
 
-def revenue_by_state(fact: DataFrame, buyers: DataFrame) -> DataFrame:
+def revenue_by_state(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Revenue and orders per customer state; unknown customers form one null-state row.
 
-    The fact is reduced to orders before the buyer lookup, so the join moves
-    one row per order rather than one per item.
+    Reads the order summary, so the buyer join moves one row per order rather
+    than one per item.
     """
-    per_order = fact.groupBy("order_id", "customer_id").agg(F.sum(_revenue()).alias("revenue"))
+    per_order = orders.select("order_id", "customer_id", "revenue")
     states = distinct_rows(buyers.select("customer_id", "customer_state"))
     joined = per_order.join(states, "customer_id", "left")
     return joined.groupBy("customer_state").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
@@ -183,9 +176,9 @@ FROM f LEFT JOIN sp ON f.product_id = sp.product_id GROUP BY 1, 2, 3
 """
 
 
-def payment_mix(fact: DataFrame) -> DataFrame:
-    """Orders, value (each order once) and order share per main payment type."""
-    per_type = order_level(fact).groupBy("payment_type_main").agg(
+def payment_mix(orders: DataFrame) -> DataFrame:
+    """Orders, value (each order once) and order share per main payment type, from the order summary."""
+    per_type = orders.groupBy("payment_type_main").agg(
         F.count("*").alias("orders"), F.sum("payment_value_total").alias("total_value"))
     # One row per payment type: the share's window spans a handful of rows.
     total = F.sum("orders").over(Window.partitionBy())
@@ -200,12 +193,12 @@ FROM og GROUP BY payment_type_main
 """
 
 
-def service_kpis(fact: DataFrame) -> DataFrame:
-    """Delivery rate, mean review and on-time rate at order grain."""
+def service_kpis(orders: DataFrame) -> DataFrame:
+    """Delivery rate, mean review and on-time rate, from the order summary."""
     delivered = F.col("order_status") == "delivered"
     on_time = delivered & (F.col("delivered_customer_date_key") > 0) & (
         F.col("delivered_customer_date_key") <= F.col("estimated_delivery_date_key"))
-    agg = order_level(fact).agg(
+    agg = orders.agg(
         F.count("*").alias("orders"), F.count_if(delivered).alias("_delivered"),
         F.avg(F.when(F.col("review_score") > 0, F.col("review_score"))).alias("avg_review"),
         F.count_if(on_time).alias("_on_time"))
@@ -226,10 +219,10 @@ FROM og
 """
 
 
-def weekday_behavior(fact: DataFrame) -> DataFrame:
-    """Orders per weekday of purchase, with each day's share and the weekend share."""
+def weekday_behavior(orders: DataFrame) -> DataFrame:
+    """Orders per weekday of purchase, with each day's share and the weekend share, from the order summary."""
     d = key_to_date("purchase_date_key")
-    per_day = order_level(fact).groupBy(
+    per_day = orders.groupBy(
         iso_weekday(d).alias("day_of_week"), day_name(d).alias("day_name"), is_weekend(d).alias("is_weekend")
     ).agg(F.count("*").alias("orders"))
     # At most seven rows: the shares' windows are tiny.
@@ -296,9 +289,9 @@ FROM s LEFT JOIN m ON s.seller_id = m.seller_id
 """
 
 
-def delivery_performance(fact: DataFrame, buyers: DataFrame) -> DataFrame:
+def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per customer state: delivered orders, mean days from purchase to delivery, and the late share."""
-    orders = order_level(fact).where((F.col("order_status") == "delivered") &
+    orders = orders.where((F.col("order_status") == "delivered") &
                                      (F.col("delivered_customer_date_key") > 0))
     states = distinct_rows(buyers.select("customer_id", "customer_state"))
     days = F.datediff(key_to_date("delivered_customer_date_key"), key_to_date("purchase_date_key"))
@@ -328,53 +321,50 @@ FROM d LEFT JOIN b ON d.customer_id = b.customer_id GROUP BY b.customer_state
 # --------------------------------------------------------------------------- jobs over a source folder
 
 def kpi_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpi_summary(fact_from_tables(Tables(spark, source_dir)))
+    return kpi_summary(gold_orders(spark, source_dir))
 
 
 def monthly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_trend(fact_from_tables(Tables(spark, source_dir)))
+    return monthly_trend(gold_orders(spark, source_dir))
 
 
 def mom_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mom_growth(monthly_trend(fact_from_tables(Tables(spark, source_dir))))
+    return mom_growth(monthly_trend(gold_orders(spark, source_dir)))
 
 
 def yoy_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return yoy_growth(monthly_trend(fact_from_tables(Tables(spark, source_dir))))
+    return yoy_growth(monthly_trend(gold_orders(spark, source_dir)))
 
 
 def revenue_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    return revenue_by_state(fact_from_tables(t), t.buyers)
+    return revenue_by_state(gold_orders(spark, source_dir), Tables(spark, source_dir).buyers)
 
 
 def top_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return top_categories(fact_from_tables(t), silver_products(t.catalog, t.category_names))
+    return top_categories(gold_fact(spark, source_dir), silver_products(t.catalog, t.category_names))
 
 
 def category_monthly_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return category_monthly_revenue(fact_from_tables(t), silver_products(t.catalog, t.category_names))
+    return category_monthly_revenue(gold_fact(spark, source_dir), silver_products(t.catalog, t.category_names))
 
 
 def payment_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payment_mix(fact_from_tables(Tables(spark, source_dir)))
+    return payment_mix(gold_orders(spark, source_dir))
 
 
 def service_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return service_kpis(fact_from_tables(Tables(spark, source_dir)))
+    return service_kpis(gold_orders(spark, source_dir))
 
 
 def weekday_behavior_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weekday_behavior(fact_from_tables(Tables(spark, source_dir)))
+    return weekday_behavior(gold_orders(spark, source_dir))
 
 
 def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    return seller_scorecard(fact_from_tables(t), t.merchants)
+    return seller_scorecard(gold_fact(spark, source_dir), Tables(spark, source_dir).merchants)
 
 
 def delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    return delivery_performance(fact_from_tables(t), t.buyers)
+    return delivery_performance(gold_orders(spark, source_dir), Tables(spark, source_dir).buyers)

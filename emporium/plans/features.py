@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import key_to_date
 from emporium.operators.rows import distinct_rows
-from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, fact_from_tables
+from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL
 from emporium.sources.tables import Tables
 
 RFM_FEATURES = ("recency", "frequency", "monetary", "avg_order_value")
@@ -389,4 +389,5 @@ def state_monthly_features_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def seller_daily_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return seller_daily_anomalies(fact_from_tables(Tables(spark, source_dir)))
+    from emporium.plans.gold import gold_fact
+    return seller_daily_anomalies(gold_fact(spark, source_dir))

@@ -330,12 +330,14 @@ def review_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans.gold import gold_fact
     t = Tables(spark, source_dir)
-    fact = fact_from_tables(t)
+    fact = gold_fact(spark, source_dir)
     return star_lookup(fact, t.buyers, t.merchants, silver_products(t.catalog, t.category_names))
 
 
 def gold_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from emporium.plans.gold import gold_fact
     t = Tables(spark, source_dir)
-    fact = fact_from_tables(t)
+    fact = gold_fact(spark, source_dir)
     return gold_checks(fact, t.order_lines, dim_date(spark))
