@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Rows identical in every column count once.
 
-    A hash aggregate on all columns: copies are merged on the map side before
-    the shuffle, so even a group of copies holding a large share of the rows
-    crosses the network as one row per task. (Partitioning on a business key
-    first would save a later shuffle but send every copy of a hot key to one
-    task.)
+    A hash aggregate: copies are merged on the map side before the shuffle, so
+    even a group of copies holding a large share of the rows crosses the
+    network as one row per task. For tables whose rows sharing ``key`` are
+    copies of each other, pass the key: the result is the same, but only the
+    key and the columns a query goes on to use are read from storage.
     """
-    return df.dropDuplicates()
+    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,14 +44,20 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool = False) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool = False,
+                derived: bool = False) -> DataFrame:
     """Join ``left`` to a lookup table, broadcasting the lookup only when its size is proven.
 
     ``known_small`` marks a lookup whose size is bounded by a parameter (a
-    calendar of N days, a fixed code table). Otherwise the lookup is counted up
-    to the bound first; beyond it the join shuffles both sides and adaptive
-    execution splits skewed partitions of ``left``.
+    calendar of N days, a fixed code table). A stored lookup is counted up to
+    the bound first (reading stops after ``max_broadcast_rows + 1`` rows). A
+    ``derived`` lookup (an aggregate, a join) is not computed twice for a
+    count: the join is left to adaptive execution, which measures the
+    lookup's materialised shuffle output and turns the join into a broadcast
+    join only when that output is under its threshold. Beyond the bound the
+    join shuffles both sides and adaptive execution splits skewed partitions
+    of ``left``.
     """
-    if known_small or bounded_rows(right, max_broadcast_rows):
+    if known_small or (not derived and bounded_rows(right, max_broadcast_rows)):
         return left.join(F.broadcast(right), on, how)
     return left.join(right, on, how)

@@ -134,7 +134,7 @@ FROM f LEFT JOIN b ON f.customer_id = b.customer_id GROUP BY b.customer_state
 
 def _with_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     lookup = products.select("product_id", F.col("product_category_name_english").alias("category"))
-    return lookup_join(fact, lookup, "product_id", "left")
+    return lookup_join(fact, lookup, "product_id", "left", derived=True)
 
 
 def top_categories(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:

@@ -69,7 +69,7 @@ def child_rows(t: Tables, batch: int = 5, size: int = BATCH_SIZE) -> DataFrame:
     ids = order_batches(t.order_headers, size).where(F.col("batch_no") == batch).select("order_id").distinct()
     parts = []
     for table, entity in CHILD_ENTITIES.items():
-        rows = distinct_rows(t[table]).join(ids, "order_id", "left_semi")
+        rows = distinct_rows(t[table], SPECS[table].key).join(ids, "order_id", "left_semi")
         parts.append(rows.groupBy("order_id").agg(F.count("*").alias("n_rows")).select(
             F.lit(entity).alias("entity"), "order_id", "n_rows"))
     out = parts[0]

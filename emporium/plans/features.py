@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emporium.functions.calendar import key_to_date
 from emporium.operators.rows import distinct_rows
 from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL
-from emporium.sources.tables import Tables
+from emporium.sources.tables import SPECS, Tables
 
 RFM_FEATURES = ("recency", "frequency", "monetary", "avg_order_value")
 FORECAST_FEATURES = ("time_idx", "month_num", "lag_1", "lag_2", "lag_3")
@@ -27,9 +27,9 @@ FORECAST_FEATURES = ("time_idx", "month_num", "lag_1", "lag_2", "lag_3")
 
 def base_sales(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Delivered orders that have payments, with the sum of their payments."""
-    delivered = distinct_rows(orders.where(F.col("order_status") == "delivered")).select(
+    delivered = distinct_rows(orders.where(F.col("order_status") == "delivered"), SPECS["order_headers"].key).select(
         "order_id", "customer_id", "order_purchase_timestamp")
-    paid = distinct_rows(payments).groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
+    paid = distinct_rows(payments, SPECS["payments"].key).groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
     return delivered.join(paid, "order_id", "inner")
 
 

@@ -29,7 +29,7 @@ def fk_orphans(t: Tables) -> DataFrame:
     """One row per relation and orphan value, with the number of distinct child rows holding it."""
     parts = []
     for child, col, parent, pcol in RELATIONS:
-        rows = distinct_rows(t[child]).where(F.col(col).isNotNull()).select(F.col(col).alias("_ref"))
+        rows = distinct_rows(t[child], SPECS[child].key).where(F.col(col).isNotNull()).select(F.col(col).alias("_ref"))
         keys = t[parent].select(F.col(pcol).alias("_ref")).distinct()
         if parent in _LOOKUP_PARENTS:
             orphans = lookup_join(rows, keys, "_ref", "left_anti")

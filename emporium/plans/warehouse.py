@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emporium.functions.calendar import (date_key, day_name, is_weekend, iso_weekday, key_to_date,
                                          month_name)
 from emporium.operators.rows import distinct_rows, lookup_join
-from emporium.sources.tables import Tables
+from emporium.sources.tables import SPECS, Tables
 
 FACT_COLUMNS = [
     "order_id", "order_item_id", "customer_id", "product_id", "seller_id",
@@ -67,15 +67,15 @@ SELECT zip_prefix, lat, lng, n_points FROM (
 """
 
 
-def _enrich_with_point(df: DataFrame, zip_col: str, points: DataFrame, lat: str, lng: str) -> DataFrame:
+def _enrich_with_point(df: DataFrame, key: str, zip_col: str, points: DataFrame, lat: str, lng: str) -> DataFrame:
     lookup = points.select(F.col("zip_prefix").alias(zip_col), F.col("lat").alias(lat), F.col("lng").alias(lng))
-    return lookup_join(distinct_rows(df), lookup, zip_col, "left")
+    return lookup_join(distinct_rows(df, [key]), lookup, zip_col, "left", derived=True)
 
 
 def silver_customers(buyers: DataFrame, geo: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Each distinct buyer row with one map point for its zip prefix (exact text match)."""
     points = points if points is not None else zip_points(geo)
-    return _enrich_with_point(buyers, "customer_zip_code_prefix", points, "customer_lat", "customer_lng").select(
+    return _enrich_with_point(buyers, "customer_id", "customer_zip_code_prefix", points, "customer_lat", "customer_lng").select(
         "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
         "customer_lat", "customer_lng")
 
@@ -83,7 +83,7 @@ def silver_customers(buyers: DataFrame, geo: DataFrame, points: DataFrame | None
 def silver_sellers(merchants: DataFrame, geo: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Each distinct seller row with one map point for its zip prefix (exact text match)."""
     points = points if points is not None else zip_points(geo)
-    return _enrich_with_point(merchants, "seller_zip_code_prefix", points, "seller_lat", "seller_lng").select(
+    return _enrich_with_point(merchants, "seller_id", "seller_zip_code_prefix", points, "seller_lat", "seller_lng").select(
         "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "seller_lat", "seller_lng")
 
 
@@ -137,7 +137,7 @@ SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order: total paid, most instalments, and the type of the lowest payment_sequential."""
-    return (distinct_rows(payments).groupBy("order_id").agg(
+    return (distinct_rows(payments, SPECS["payments"].key).groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value_total"),
         F.max("payment_installments").alias("payment_installments_max"),
         F.min_by("payment_type", F.struct("payment_sequential", "payment_type")).alias("payment_type_main")))
@@ -154,7 +154,7 @@ FROM p GROUP BY order_id
 
 def review_rollup(reviews: DataFrame) -> DataFrame:
     """Per order: mean review score and number of (distinct) review rows."""
-    return (distinct_rows(reviews).groupBy("order_id").agg(
+    return (distinct_rows(reviews, SPECS["reviews"].key).groupBy("order_id").agg(
         F.avg("review_score").alias("review_score_avg"), F.count("*").alias("n_reviews")))
 
 
@@ -168,8 +168,8 @@ SELECT order_id, avg(review_score) AS review_score_avg, count(*) AS n_reviews FR
 
 def build_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The gold fact: one row per distinct item of a known order, with order dates, status and rollups."""
-    o = distinct_rows(orders)
-    i = distinct_rows(items)
+    o = distinct_rows(orders, SPECS["order_headers"].key)
+    i = distinct_rows(items, SPECS["order_lines"].key)
     pay = payment_rollup(payments)
     rev = review_rollup(reviews).select("order_id", "review_score_avg")
     joined = i.join(o, "order_id", "inner").join(pay, "order_id", "left").join(rev, "order_id", "left")
@@ -234,13 +234,14 @@ def star_lookup(fact: DataFrame, buyers: DataFrame, merchants: DataFrame, produc
     Buyers grow with orders and are joined by shuffle; sellers and products are
     broadcast only when their row count is under the bound.
     """
-    b = distinct_rows(buyers).select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    s = distinct_rows(merchants).select("seller_id", "seller_city", "seller_state")
+    b = distinct_rows(buyers, SPECS["buyers"].key).select("customer_id", "customer_unique_id", "customer_city",
+                                                          "customer_state")
+    s = distinct_rows(merchants, SPECS["merchants"].key).select("seller_id", "seller_city", "seller_state")
     p = products.select("product_id", F.col("product_category_name_english").alias("category"))
     out = fact.select("order_id", "order_item_id", "customer_id", "seller_id", "product_id", "purchase_date_key")
     out = out.join(b, "customer_id", "left")
     out = lookup_join(out, s, "seller_id", "left")
-    out = lookup_join(out, p, "product_id", "left")
+    out = lookup_join(out, p, "product_id", "left", derived=True)
     return out.select("order_id", "order_item_id", "customer_unique_id", "customer_city", "customer_state",
                       "seller_city", "seller_state", "category",
                       key_to_date("purchase_date_key").alias("purchase_date"))
@@ -269,7 +270,7 @@ def gold_checks(fact: DataFrame, items: DataFrame, calendar: DataFrame) -> DataF
         .where(F.col("date_key") != 0)
     known = keys.join(F.broadcast(calendar.select("date_key")), "date_key", "left_semi")
     fact_rows = fact.select(F.count("*")).scalar()
-    item_rows = distinct_rows(items).select(F.count("*")).scalar()
+    item_rows = distinct_rows(items, SPECS["order_lines"].key).select(F.count("*")).scalar()
     key_count = keys.select(F.count("*")).scalar()
     known_count = known.select(F.count("*")).scalar()
     one = spark.range(1)
