@@ -81,11 +81,14 @@ def child_rows(t: Tables, batch: int = 5, size: int = BATCH_SIZE) -> DataFrame:
 # --------------------------------------------------------------------------- encoding
 
 def _double_text(c: Column) -> Column:
-    """Shortest decimal text of a double, without exponent in the usual money range."""
+    """Shortest decimal text of a double, written without an exponent from 1e-4 up to 1e16."""
     plain = c.cast("string")
     big = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(F.isnan(c) | F.isnull(c), plain).when(
-        (F.abs(c) >= 1e7) & (F.abs(c) < 1e16), big).otherwise(plain)
+    small = F.regexp_replace(c.cast("decimal(38,20)").cast("string"), "0+$", "")
+    return (F.when(F.isnan(c) | F.isnull(c), plain)
+            .when((F.abs(c) >= 1e7) & (F.abs(c) < 1e16), big)
+            .when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e-3), small)
+            .otherwise(plain))
 
 
 def value_text(df: DataFrame) -> list[Column]:

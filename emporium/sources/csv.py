@@ -10,8 +10,11 @@ and CRLF line ends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.cleaning import parse_timestamp
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _COMMON = {
@@ -43,3 +46,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header under a declared schema; a missing path is an error."""
     return (spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST")
             .schema(schema).csv(path))
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files as text, then give each declared column its type; unreadable values become null.
+
+    Timestamps accept the same layouts as the message stream. Header names are
+    checked against the declared columns, so files with columns in another
+    order are read by name rather than by position.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (spark.read.options(**_COMMON).option("multiLine", "true").option("enforceSchema", "false")
+           .schema(text).csv(path))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cols.append(parse_timestamp(c).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(c)
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

@@ -160,3 +160,32 @@ def insert_if_absent(df: DataFrame, target: str, key: Sequence[str], order: Sequ
     elif not path_exists(spark, target):
         candidates.limit(0).write.mode("append").parquet(target)
     return n
+
+
+def jdbc_insert_if_absent(df: DataFrame, url: str, table: str, key: Sequence[str], properties: dict[str, str],
+                          key_types: str | None = None, page_size: int = 500) -> int:
+    """Insert rows whose key a relational table lacks, in pages of ``page_size`` rows per statement batch.
+
+    The first row per key wins; keys already in the table are read back and
+    anti-joined, so stored rows never change and a rerun inserts nothing.
+    ``key_types`` (for example ``"order_id VARCHAR(32)"``) declares the key
+    columns when the table is created by the first write; declaring the
+    primary key itself is left to the table's owner.
+    """
+    spark = df.sparkSession
+    candidates = first_per_key(df, key, list(key))
+    try:
+        stored = spark.read.jdbc(url, table, properties=properties).select(*key)
+        candidates = candidates.join(stored, list(key), "left_anti")
+    except Exception as exc:
+        if "not found" not in str(exc).lower() and "does not exist" not in str(exc).lower():
+            raise
+    shared_root(spark)
+    candidates = candidates.select(*df.columns).checkpoint(eager=True)
+    n = candidates.count()
+    writer = candidates.write.mode("append").option("batchsize", str(page_size))
+    if key_types:
+        writer = writer.option("createTableColumnTypes", key_types)
+    if n:
+        writer.jdbc(url, table, properties=properties)
+    return n

@@ -134,3 +134,21 @@ def test_encoded_messages_round_trip(spark, small_dir):
     sample = by_topic["topic_orders"][0]
     assert all(isinstance(v, str) for v in sample.values())
     assert len(sample["order_purchase_timestamp"]) == 19
+
+
+def test_typed_csv_load_nulls_bad_values(spark, tmp_path):
+    from emporium.sources.csv import read_csv_typed
+    from emporium.sources.tables import SPECS
+    # A made-up payments file with one unreadable number and one unreadable timestamp column absent.
+    path = tmp_path / "payments.csv"
+    path.write_text("order_id,payment_sequential,payment_type,payment_installments,payment_value\r\n"
+                    "a,1,credit_card,3,10.5\r\nb,x,boleto,1,abc\r\n", encoding="utf-8")
+    rows = read_csv_typed(spark, str(path), SPECS["payments"].schema).orderBy("order_id").collect()
+    assert rows[0].payment_sequential == 1 and rows[0].payment_value == 10.5
+    assert rows[1].payment_sequential is None and rows[1].payment_value is None and rows[1].payment_type == "boleto"
+
+
+def test_message_number_text(spark):
+    from emporium.plans.extract import _double_text
+    df = spark.createDataFrame([(58.9,), (0.0,), (12345678.5,), (0.00012,), (100.0,)], "x double")
+    assert [r[0] for r in df.select(_double_text(df.x)).collect()] == ["58.9", "0.0", "12345678.5", "0.00012", "100.0"]
