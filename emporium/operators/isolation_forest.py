@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -38,13 +37,6 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-@dataclass(frozen=True)
-class Forest:
-    nodes: pd.DataFrame
-    sample_size: int
-    features: tuple[str, ...]
-
-
 def _unit_hash(*cols) -> F.Column:
     h = F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
     return h / float(1 << 53)

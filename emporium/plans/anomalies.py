@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporium.operators.isolation_forest import cutoff, fit_forest, score_rows
 from emporium.plans.features import (TARGET_RATIO, anomaly_summary, daily_revenue, sales_from_tables,
                                      zscore_anomalies)
-from emporium.plans.segmentation import _save_json, load_json
+from emporium.plans.segmentation import save_json, load_json
 from emporium.session import new_workspace
 from emporium.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def anomaly_detection(daily: DataFrame, workspace: str, threshold: float = 2.5)
     best_days = both.where(F.col("model_name") == best)
     best_days.write.mode("overwrite").parquet(f"{workspace}/best_days")
     best_days.where("is_anomaly = 1").write.mode("overwrite").parquet(f"{workspace}/flagged_days")
-    _save_json(spark, f"{workspace}/metadata", {"best_model_name": best, "threshold": threshold,
+    save_json(spark, f"{workspace}/metadata", {"best_model_name": best, "threshold": threshold,
                                                 "forest_sample_size": psi, "forest_cutoff": cut})
     daily.unpersist()
     return summary.withColumn("is_best", F.col("model_name") == F.lit(best))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.calendar import day_name, is_weekend, iso_weekday, key_to_date
 from emporium.operators.rows import distinct_rows, lookup_join
-from emporium.plans.gold import gold_fact, gold_orders, order_summary
+from emporium.plans.gold import gold_fact, gold_orders
 from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, SILVER_PRODUCTS_SQL, silver_products
 from emporium.sources.tables import Tables
 
@@ -28,11 +28,6 @@ def _year_month(key: str = "purchase_date_key") -> list[F.Column]:
     return [(F.col(key) / 10000).cast("int").alias("year"), ((F.col(key) / 100) % 100).cast("int").alias("month")]
 
 
-def order_level(fact: DataFrame) -> DataFrame:
-    """One row per order: its order-level columns, item revenue and item count."""
-    return order_summary(fact)
-
-
 # --------------------------------------------------------------------------- headline figures
 
 def kpi_summary(orders: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.plans.features import (FORECAST_FEATURES, MONTHLY_FEATURES_SQL, TIME_SPLIT_SQL,
+from emporium.plans.features import (FORECAST_FEATURES,
                                      monthly_features, monthly_features_from_tables, monthly_revenue,
                                      sales_from_tables, state_monthly_features, time_split)
-from emporium.plans.segmentation import _save_json, load_json
+from emporium.plans.segmentation import save_json, load_json
 from emporium.session import new_workspace
 from emporium.sources.tables import Tables
 
@@ -183,7 +183,7 @@ def forecast_selection(features: DataFrame, workspace: str) -> DataFrame:
     all_preds.where(F.col("model_name") == best.model_name).write.mode("overwrite").parquet(
         f"{workspace}/best_predictions")
     models[best.model_name].write().overwrite().save(f"{workspace}/model")
-    _save_json(spark, f"{workspace}/metadata", {"best_model_name": best.model_name, "mae": best.mae,
+    save_json(spark, f"{workspace}/metadata", {"best_model_name": best.model_name, "mae": best.mae,
                                                 "rmse": best.rmse, "r2": best.r2})
     features.unpersist()
     return board
@@ -282,10 +282,3 @@ def forecast_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return state_revenue_forecast(state_monthly_features(sales_from_tables(t), t.buyers))
-
-
-# Hold-out rows of the linear model, for tests of the least-squares fit.
-HOLDOUT_SQL = f"""
-WITH f AS ({MONTHLY_FEATURES_SQL}), s AS ({TIME_SPLIT_SQL})
-SELECT f.*, s.split FROM f JOIN s ON f.month = s.month
-"""

@@ -19,7 +19,6 @@ from emporium.sources.sinks import has_data_files
 
 REJECTS = "_rejects"
 BATCH_LOG = "_batch_log"
-SOURCE_COLUMNS = ("src_partition", "src_offset", "src_timestamp")
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),

@@ -182,8 +182,8 @@ def test_anomaly_inference_uses_the_saved_choice(spark, small_dir):
     assert summary["zscore"].n_points == summary["isolation_forest"].n_points == daily.count()
     out = an.anomaly_inference(daily, ws)
     assert out.count() == daily.count()
-    from emporium.plans.segmentation import _save_json
-    _save_json(spark, f"{ws}/metadata", {"best_model_name": "mystery"})
+    from emporium.plans.segmentation import save_json
+    save_json(spark, f"{ws}/metadata", {"best_model_name": "mystery"})
     with pytest.raises(ValueError):
         an.anomaly_inference(daily, ws)
 

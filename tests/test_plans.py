@@ -52,7 +52,6 @@ def test_star_join_shuffles_each_input_at_most_twice(spark):
 
 def test_global_rank_is_range_partitioned_and_exact(spark):
     import random
-    from pyspark.sql import functions as F
     from emporium.operators.ranking import global_rank
     rng = random.Random(7)
     rows = [(rng.randint(0, 50), f"id{i:04d}") for i in range(3000)]
