@@ -130,3 +130,90 @@ def test_gold_refresh_equals_fact_over_bronze(spark, small_dir):
     got = read_gold_fact(spark, f"{ws}/gold")
     assert_rows_equal(rows_of_spark(got, expected.columns), rows_of_spark(expected), "gold")
     assert len(TOPICS) == 4
+
+
+def _python_outcomes(messages):
+    """The store's rules applied message by message in plain Python, for comparison."""
+    import json
+    import re
+    from datetime import datetime
+
+    from emporium.functions.cleaning import OPERATIONAL_NULL_TOKENS
+    from emporium.sources.messages import LENGTH_LIMITS, TOPIC_FIELDS, TOPIC_KEYS
+
+    def readable_ts(v):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d"):
+            try:
+                datetime.strptime(v, fmt)
+                return True
+            except ValueError:
+                pass
+        return False
+
+    def readable_float(v):
+        try:
+            float(v)
+            return True
+        except ValueError:
+            return False
+
+    def check(topic, value):
+        try:
+            rec = json.loads(value)
+        except ValueError:
+            return None, ["malformed"]
+        if not isinstance(rec, dict):
+            return None, ["malformed"]
+        clean = {}
+        for f in TOPIC_FIELDS[topic]:
+            v = rec.get(f.name)
+            clean[f.name] = None if v is None or v in OPERATIONAL_NULL_TOKENS else str(v)
+        reasons = set()
+        if any(clean[k] is None for k in TOPIC_KEYS[topic]):
+            reasons.add("null_key")
+        if any(clean.get(k) is not None and len(clean[k]) > n for k, n in LENGTH_LIMITS.items() if k in clean):
+            reasons.add("too_long")
+        for f in TOPIC_FIELDS[topic]:
+            v = clean[f.name]
+            if v is None:
+                continue
+            if f.kind == "int" and not (re.fullmatch(r"[+-]?[0-9]+", v) and -2**31 <= int(v) < 2**31):
+                reasons.add("bad_type")
+            if f.kind == "float" and not readable_float(v):
+                reasons.add("bad_type")
+            if f.kind == "datetime" and not readable_ts(v):
+                reasons.add("bad_type")
+        return clean, sorted(reasons)
+
+    out, valid = {}, []
+    for m in messages:
+        clean, reasons = check(m.topic, m.value)
+        ident = (m.topic, m.partition, m.offset)
+        if reasons:
+            out[ident] = "rejected"
+        else:
+            valid.append((m.timestamp, m.partition, m.offset, m.topic, clean))
+    valid.sort(key=lambda r: (r[0], r[1], r[2]))
+    stored_orders, seen = set(), set()
+    for ts, part, off, topic, clean in valid:
+        if topic == "topic_orders":
+            k = clean["order_id"]
+            out[(topic, part, off)] = "duplicate" if k in stored_orders else "stored"
+            stored_orders.add(k)
+    for ts, part, off, topic, clean in valid:
+        if topic == "topic_orders":
+            continue
+        key = (topic,) + tuple(clean[k] for k in TOPIC_KEYS[topic])
+        if clean["order_id"] not in stored_orders:
+            out[(topic, part, off)] = "dead"
+        else:
+            out[(topic, part, off)] = "duplicate" if key in seen else "stored"
+            seen.add(key)
+    return out
+
+
+def test_store_outcomes_equal_a_plain_python_reading(spark, small_dir, store_root):
+    messages = Tables(spark, small_dir).topic_messages.collect()
+    expected = _python_outcomes(messages)
+    got = {(r.topic, r.partition, r.offset): r.outcome for r in ops.final_outcomes(spark, store_root).collect()}
+    assert got == expected
