@@ -161,13 +161,15 @@ def forecast_selection(features: DataFrame, workspace: str) -> DataFrame:
     Writes all hold-out predictions, the best model's predictions, the best
     fitted pipeline and its metadata under ``workspace``.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = features.sparkSession
     features = features.persist()
-    models, preds = {}, []
-    for name in MODEL_ORDER:
-        model, p = fit_and_predict(features, name)
-        models[name] = model
-        preds.append(p)
+    # The three fits are independent: submit them together and let Spark run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(MODEL_ORDER)) as pool:
+        fitted = list(pool.map(lambda name: fit_and_predict(features, name), MODEL_ORDER))
+    models = {name: model for name, (model, _) in zip(MODEL_ORDER, fitted)}
+    preds = [p for _, p in fitted]
     all_preds = preds[0]
     for p in preds[1:]:
         all_preds = all_preds.unionByName(p)
