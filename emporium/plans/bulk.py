@@ -16,7 +16,7 @@ from emporium.operators.rows import distinct_rows
 from emporium.plans.warehouse import (FACT_ORDER_ITEMS_SQL, SILVER_CUSTOMERS_SQL, SILVER_PRODUCTS_SQL,
                                       SILVER_REVIEWS_SQL, SILVER_SELLERS_SQL, build_fact, silver_customers,
                                       silver_products, silver_reviews, silver_sellers, zip_points)
-from emporium.session import new_workspace
+from emporium.session import new_workspace, run_side_by_side
 from emporium.sources.sinks import (append_table, has_data_files, insert_if_absent, publish_version,
                                     read_published, seed_if_empty)
 from emporium.sources.tables import SOURCE_TABLES, SPECS, Tables, table_path
@@ -59,18 +59,17 @@ def bronze_columns(df: DataFrame) -> DataFrame:
 
 def bronze_bulk_load(spark: SparkSession, source_dir: str, bronze_root: str) -> DataFrame:
     """Append every present source table to its bronze table; report rows appended per table."""
-    rows = []
-    for name in SOURCE_TABLES:
-        path = table_path(source_dir, name)
-        if not has_data_files(spark, path):
-            continue
+    def load(name: str) -> tuple[str, int]:
         src = Tables(spark, source_dir)[name]
         spec = SPECS[name]
         sort_key = [PRODUCT_RENAMES.get(c, c) for c in (spec.sort_key or spec.columns[:1])]
         target = f"{bronze_root}/{name}"
         before = spark.read.parquet(target).count() if has_data_files(spark, target) else 0
         append_table(bronze_columns(src), target, sort_key)
-        rows.append((name, spark.read.parquet(target).count() - before))
+        return name, spark.read.parquet(target).count() - before
+
+    present = [n for n in SOURCE_TABLES if has_data_files(spark, table_path(source_dir, n))]
+    rows = run_side_by_side([lambda n=n: load(n) for n in present])
     return spark.createDataFrame(rows, "table_name string, rows_appended long")
 
 
@@ -105,10 +104,11 @@ def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_
         "silver_order_payments": (distinct_rows(bronze["payments"]), ("order_id", "payment_sequential")),
         "silver_reviews": (silver_reviews(bronze["reviews"]), ("review_id", "order_id")),
     }
-    counts = []
-    for name, (df, key) in silver.items():
+    def publish(name: str, df: DataFrame, key) -> tuple[str, int]:
         publish_version(df, f"{silver_root}/{name}", sort_key=key)
-        counts.append((name, read_published(spark, f"{silver_root}/{name}").count()))
+        return name, read_published(spark, f"{silver_root}/{name}").count()
+
+    counts = run_side_by_side([lambda n=n, d=d, k=k: publish(n, d, k) for n, (d, k) in silver.items()])
     s = {name: read_published(spark, f"{silver_root}/{name}") for name in silver}
     fact = build_fact(s["silver_orders"], s["silver_order_items"], s["silver_order_payments"],
                       s["silver_reviews"])

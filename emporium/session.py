@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,20 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+T = TypeVar("T")
+
+
+def run_side_by_side(tasks: Iterable[Callable[[], T]], max_workers: int = 4) -> list[T]:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Spark schedules the jobs of different threads side by side, so several
+    small writes (one per table or topic) share the executors instead of
+    queueing one after another.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.session import run_side_by_side
 from emporium.sources.messages import TOPIC_ENTITY, TOPIC_FIELDS, TOPICS, bronze_rows
 from emporium.sources.sinks import has_data_files
 
@@ -40,10 +41,8 @@ def write_bronze_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch: typed rows per entity, rejects and the batch log, all keyed by ``batch_id``."""
     spark = batch.sparkSession
     batch = batch.persist()
-    log = []
-    rejects = []
-    parsed = []
-    for topic in TOPICS:
+
+    def write_topic(topic: str) -> tuple[str, int, DataFrame]:
         rows = bronze_rows(batch, topic).persist()
         names = [f.name for f in TOPIC_FIELDS[topic]]
         accepted = rows.where(F.col("_reject").isNull()).select(
@@ -51,19 +50,19 @@ def write_bronze_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             F.col("timestamp").alias("src_timestamp"))
         path = f"{root}/{TOPIC_ENTITY[topic]}/batch_id={batch_id}"
         accepted.sortWithinPartitions("src_partition", "src_offset").write.mode("overwrite").parquet(path)
-        written = spark.read.schema(bronze_schema(topic)).parquet(path).count()
-        if written:
-            log.append((topic, written, batch_id))
-        rejects.append(rows.where(F.col("_reject").isNotNull()).select(
-            "topic", "partition", "offset", "value", F.col("_reject").alias("reason")))
-        parsed.append(rows)
+        return topic, spark.read.schema(bronze_schema(topic)).parquet(path).count(), rows
+
+    written = run_side_by_side([lambda t=t: write_topic(t) for t in TOPICS])
+    rejects = [rows.where(F.col("_reject").isNotNull()).select(
+        "topic", "partition", "offset", "value", F.col("_reject").alias("reason")) for _, _, rows in written]
     all_rejects = rejects[0]
     for r in rejects[1:]:
         all_rejects = all_rejects.unionByName(r)
     all_rejects.write.mode("overwrite").parquet(f"{root}/{REJECTS}/batch_id={batch_id}")
-    spark.createDataFrame([(t, n) for t, n, _ in log], "topic string, row_count long").coalesce(1).write.mode(
+    log = [(t, n) for t, n, _ in written if n]
+    spark.createDataFrame(log, "topic string, row_count long").coalesce(1).write.mode(
         "overwrite").parquet(f"{root}/{BATCH_LOG}/batch_id={batch_id}")
-    for rows in parsed:
+    for _, _, rows in written:
         rows.unpersist()
     batch.unpersist()
 
