@@ -195,3 +195,39 @@ def test_write_back_appends_each_run(spark, tiny_dir):
     ml_write_back(spark, tiny_dir, root, dt.datetime(2024, 1, 2))
     total = spark.read.parquet(f"{root}/sales_forecast").count()
     assert first["sales_forecast"] == 3 and total == 6
+
+
+def test_least_squares_equals_an_exact_solve(spark, small_dir):
+    import numpy as np
+    feats = f.monthly_features_from_tables(f.Tables(spark, small_dir))
+    train, test = fc.split_rows(feats)
+    tr = train.orderBy("month_date").toPandas()
+    te = test.orderBy("month_date").toPandas()
+    cols = list(fc.FORECAST_FEATURES)
+    x = np.column_stack([np.ones(len(tr)), tr[cols].to_numpy(float)])
+    b, *_ = np.linalg.lstsq(x, tr["revenue"].to_numpy(float), rcond=None)
+    exact = np.column_stack([np.ones(len(te)), te[cols].to_numpy(float)]) @ b
+    got = fc.fit_and_predict(feats, "linear_regression")[1].orderBy("month").toPandas()["prediction"].to_numpy()
+    assert np.allclose(got, exact, rtol=1e-9)
+
+
+def test_cluster_quality_equals_brute_force(spark, small_dir):
+    import numpy as np
+    rfm = seg._rfm(spark, small_dir)
+    scaled, stats = f.standardize(rfm)
+    labels = seg.assign_segments(rfm, f.scaler_stats(stats)).select("customer_unique_id", "cluster_id")
+    table = scaled.join(labels, "customer_unique_id").toPandas()
+    x = table[list(f.RFM_FEATURES)].to_numpy(float)
+    lab = table["cluster_id"].to_numpy()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    sil = []
+    for i in range(len(x)):
+        same = lab == lab[i]
+        a = d[i, same].sum() / (same.sum() - 1) if same.sum() > 1 else 0.0
+        b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        sil.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
+    inertia = sum(((x[lab == c] - x[lab == c].mean(axis=0)) ** 2).sum() for c in set(lab))
+    q = seg.cluster_quality(scaled.join(labels, "customer_unique_id"), "kmeans_k4").first()
+    assert abs(q.silhouette - float(np.mean(sil))) < 0.02
+    assert math.isclose(q.inertia, inertia, rel_tol=1e-9)
+    assert q.n_clusters == len(set(lab))
