@@ -231,3 +231,29 @@ def test_cluster_quality_equals_brute_force(spark, small_dir):
     assert abs(q.silhouette - float(np.mean(sil))) < 0.02
     assert math.isclose(q.inertia, inertia, rel_tol=1e-9)
     assert q.n_clusters == len(set(lab))
+
+
+def test_state_forecast_equals_pooled_exact_solve(spark, small_dir):
+    import numpy as np
+    t = f.Tables(spark, small_dir)
+    feats = f.state_monthly_features(f.sales_from_tables(t), t.buyers)
+    labelled = f.time_split(feats, keys=["customer_state"]).toPandas()
+    train = labelled[labelled["split"] == "train"]
+    cols = list(fc.FORECAST_FEATURES)
+    x = np.column_stack([np.ones(len(train)), train[cols].to_numpy(float)])
+    b, *_ = np.linalg.lstsq(x, train["revenue"].to_numpy(float), rcond=None)
+    expected = {}
+    for state, rows in labelled.groupby("customer_state"):
+        last = rows.sort_values("month_date").iloc[-1]
+        lags = [last["revenue"], last["lag_1"], last["lag_2"]]
+        for h in range(1, 4):
+            month = (last["month_date"].month - 1 + h) % 12 + 1
+            value = b[0] + b[1] * (last["time_idx"] + h) + b[2] * month + b[3] * lags[0] + b[4] * lags[1] \
+                + b[5] * lags[2]
+            expected[(state, h)] = value
+            lags = [value, lags[0], lags[1]]
+    got = {(r.customer_state, r.horizon_step): r.predicted_revenue
+           for r in fc.state_revenue_forecast(feats).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert math.isclose(got[k], v, rel_tol=1e-7, abs_tol=1e-6), k
