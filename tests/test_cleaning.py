@@ -152,3 +152,29 @@ def test_message_number_text(spark):
     from emporium.plans.extract import _double_text
     df = spark.createDataFrame([(58.9,), (0.0,), (12345678.5,), (0.00012,), (100.0,)], "x double")
     assert [r[0] for r in df.select(_double_text(df.x)).collect()] == ["58.9", "0.0", "12345678.5", "0.00012", "100.0"]
+
+
+def test_encoded_values_equal_python_text(spark, small_dir):
+    import json
+    from emporium.sources.tables import SPECS
+
+    def text(v):
+        if v is None:
+            return "nan"
+        if isinstance(v, float):
+            return repr(v)
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S")
+        return str(v)
+
+    t = extract.Tables(spark, small_dir)
+    got = {}
+    for r in extract.encode_messages(t).collect():
+        obj = json.loads(r.value)
+        got.setdefault(r.topic, set()).add(tuple(sorted(obj.items())))
+    known = {r.order_id for r in t.order_headers.select("order_id").collect()}
+    for table, topic in extract.TABLE_TOPICS.items():
+        cols = SPECS[table].columns
+        expected = {tuple(sorted((c, text(row[c])) for c in cols))
+                    for row in t[table].collect() if row.order_id in known}
+        assert got[topic] == expected, topic
