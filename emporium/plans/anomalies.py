@@ -56,17 +56,17 @@ def anomaly_detection(daily: DataFrame, workspace: str, threshold: float = 2.5)
     forest_days, nodes, psi, cut = isolation_forest_days(daily)
     forest_days = forest_days.withColumn("model_name", F.lit("isolation_forest"))
     both = z.unionByName(forest_days, allowMissingColumns=True)
-    both.write.mode("overwrite").parquet(f"{workspace}/scored_days")
+    both.write.mode("errorifexists").parquet(f"{workspace}/scored_days")
     both = spark.read.parquet(f"{workspace}/scored_days")
-    nodes.write.mode("overwrite").parquet(f"{workspace}/forest")
+    nodes.write.mode("errorifexists").parquet(f"{workspace}/forest")
     summary = anomaly_summary(both.where("model_name = 'zscore'"), "zscore").unionByName(
         anomaly_summary(both.where("model_name = 'isolation_forest'"), "isolation_forest"))
     rows = summary.collect()
     losses = {r.model_name: abs(r.anomaly_ratio - TARGET_RATIO) for r in rows}
     best = min(DETECTOR_ORDER, key=lambda name: (losses[name], DETECTOR_ORDER.index(name)))
     best_days = both.where(F.col("model_name") == best)
-    best_days.write.mode("overwrite").parquet(f"{workspace}/best_days")
-    best_days.where("is_anomaly = 1").write.mode("overwrite").parquet(f"{workspace}/flagged_days")
+    best_days.write.mode("errorifexists").parquet(f"{workspace}/best_days")
+    best_days.where("is_anomaly = 1").write.mode("errorifexists").parquet(f"{workspace}/flagged_days")
     save_json(spark, f"{workspace}/metadata", {"best_model_name": best, "threshold": threshold,
                                                 "forest_sample_size": psi, "forest_cutoff": cut})
     daily.unpersist()

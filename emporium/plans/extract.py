@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from emporium.operators.ranking import global_rank
 from emporium.operators.rows import distinct_rows
 from emporium.session import new_workspace
-from emporium.sources.sinks import write_text_atomically
+from emporium.sources.sinks import publish_version, write_text_atomically
 from emporium.sources.tables import SPECS, Tables
 
 BATCH_SIZE = 100
@@ -56,11 +56,15 @@ def after_mark(orders: DataFrame, mark_ts: dt.datetime | None, mark_id: str | No
 
 def incremental_extract(orders: DataFrame, state_path: str, mark_ts: dt.datetime | None = DEFAULT_MARK_TS,
                         mark_id: str | None = DEFAULT_MARK_ID) -> DataFrame:
-    """Select the unpublished orders and store the new mark (greatest (time, id) selected) in a one-row table."""
+    """Select the unpublished orders and store the new mark (greatest (time, id) selected) in a one-row table.
+
+    Each new mark is published as a new version of the state table; readers
+    take the version its pointer names (``sources.sinks.read_published``).
+    """
     picked = after_mark(orders, mark_ts, mark_id)
     new_mark = picked.agg(F.max(F.struct("order_purchase_timestamp", "order_id")).alias("m")).select(
         F.col("m.order_purchase_timestamp").alias("mark_ts"), F.col("m.order_id").alias("mark_id"))
-    new_mark.coalesce(1).write.mode("overwrite").parquet(state_path)
+    publish_version(new_mark.coalesce(1), state_path)
     return picked
 
 
@@ -126,7 +130,7 @@ def publish_messages(t: Tables, out_root: str, size: int = BATCH_SIZE) -> DataFr
     """Write the messages to one folder per topic, sorted by batch, and store the last purchase time sent."""
     messages = encode_messages(t, size)
     (messages.repartitionByRange("batch_no").sortWithinPartitions("batch_no")
-     .write.mode("overwrite").partitionBy("topic").parquet(f"{out_root}/messages"))
+     .write.mode("errorifexists").partitionBy("topic").parquet(f"{out_root}/messages"))
     last = distinct_rows(t.order_headers).select(F.max("order_purchase_timestamp")).first()[0]
     write_text_atomically(t.spark, f"{out_root}/last_sent", "" if last is None else last.isoformat(sep=" "))
     return t.spark.read.parquet(f"{out_root}/messages").select("topic", "batch_no", "value")

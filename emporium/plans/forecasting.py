@@ -173,7 +173,7 @@ def forecast_selection(features: DataFrame, workspace: str) -> DataFrame:
     all_preds = preds[0]
     for p in preds[1:]:
         all_preds = all_preds.unionByName(p)
-    all_preds.write.mode("overwrite").parquet(f"{workspace}/predictions")
+    all_preds.write.mode("errorifexists").parquet(f"{workspace}/predictions")
     all_preds = spark.read.parquet(f"{workspace}/predictions")
     metrics = regression_metrics(all_preds)
     order = F.create_map(*[x for i, n in enumerate(MODEL_ORDER) for x in (F.lit(n), F.lit(i))])
@@ -182,9 +182,9 @@ def forecast_selection(features: DataFrame, workspace: str) -> DataFrame:
     board = metrics.withColumn("rank", rank.cast("int")).withColumn("is_best", F.col("rank") == 1) \
         .select("model_name", "mae", "rmse", "r2", "rank", "is_best")
     best = board.where("is_best").first()
-    all_preds.where(F.col("model_name") == best.model_name).write.mode("overwrite").parquet(
+    all_preds.where(F.col("model_name") == best.model_name).write.mode("errorifexists").parquet(
         f"{workspace}/best_predictions")
-    models[best.model_name].write().overwrite().save(f"{workspace}/model")
+    models[best.model_name].write().save(f"{workspace}/model")
     save_json(spark, f"{workspace}/metadata", {"best_model_name": best.model_name, "mae": best.mae,
                                                 "rmse": best.rmse, "r2": best.r2})
     features.unpersist()

@@ -75,7 +75,7 @@ def dedup_transactions(t: Tables, out_root: str) -> DataFrame:
     for name in ORDER_TABLES:
         spec = SPECS[name]
         path = f"{out_root}/{name}"
-        write_sorted(dedup_by_key(t[name], spec.key), path, "overwrite", spec.sort_key)
+        write_sorted(dedup_by_key(t[name], spec.key), path, "errorifexists", spec.sort_key)
         rows.append((name, t[name].count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, rows_in long, rows_out long")
 

@@ -7,16 +7,16 @@ The three result tables keep every run: a rerun appends again with its own
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.plans.features import daily_revenue, monthly_features, monthly_revenue, sales_from_tables, \
-    zscore_anomalies
+from emporium.plans.features import (daily_revenue, monthly_features, monthly_revenue, rfm_features,
+                                     sales_from_tables, standardize, zscore_anomalies)
 from emporium.plans.forecasting import fit_and_predict, recursive_forecast
 from emporium.plans.segmentation import assign_segments, load_scaler, save_scaler
-from emporium.plans.features import rfm_features, standardize
 from emporium.session import new_workspace
 from emporium.sources.sinks import path_exists
 from emporium.sources.tables import Tables
@@ -71,8 +71,9 @@ def ml_write_back(spark: SparkSession, source_dir: str, root: str, run_ts: dt.da
         F.lit("linear_regression").alias("best_model_name"))
     rfm = rfm_features(sales, t.buyers)
     _, stats = standardize(rfm)
-    save_scaler(stats, root)
-    segments = assign_segments(rfm, load_scaler(spark, root))
+    run_dir = f"{root}/runs/{stamp:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    save_scaler(stats, run_dir)
+    segments = assign_segments(rfm, load_scaler(spark, run_dir))
     anomalies = zscore_anomalies(daily_revenue(sales), 2.5).withColumn("model_name", F.lit("zscore"))
     counts = [(name, append_results(df, root, name, stamp), stamp) for name, df in (
         ("sales_forecast", forecast), ("customer_segments", segments), ("sales_anomalies", anomalies))]

@@ -32,7 +32,7 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", line_sep: str | None = None,
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", line_sep: str | None = None,
               single_file: bool = False) -> None:
     """Export ``df`` as CSV files with a header under ``path``."""
     out = df.coalesce(1) if single_file else df

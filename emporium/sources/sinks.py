@@ -48,7 +48,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it over ``path``."""
+    """Write a small text file by writing a sibling and renaming it over ``path`` in one atomic step."""
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -57,9 +57,12 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    renames = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    renames[0] = overwrite
+    context.rename(tmp, target, renames)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -100,7 +103,7 @@ def publish_version(df: DataFrame, root: str, sort_key: Sequence[str] = (),
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
     path = f"{root.rstrip('/')}/v={version}"
-    write_sorted(df, path, "overwrite", sort_key, partition_by)
+    write_sorted(df, path, "errorifexists", sort_key, partition_by)
     write_text_atomically(spark, f"{root.rstrip('/')}/{POINTER_FILE}", path)
     return path
 

@@ -178,3 +178,13 @@ def test_encoded_values_equal_python_text(spark, small_dir):
         expected = {tuple(sorted((c, text(row[c])) for c in cols))
                     for row in t[table].collect() if row.order_id in known}
         assert got[topic] == expected, topic
+
+
+def test_pointer_swap_replaces_the_version_atomically(spark):
+    from emporium.session import new_workspace
+    from emporium.sources.sinks import publish_version, read_published
+    root = f"{new_workspace(spark, 'versions')}/table"
+    first = publish_version(spark.range(3), root)
+    second = publish_version(spark.range(5), root)
+    assert first != second and read_published(spark, root).count() == 5
+    assert spark.read.parquet(first).count() == 3

@@ -183,9 +183,10 @@ def test_anomaly_inference_uses_the_saved_choice(spark, small_dir):
     out = an.anomaly_inference(daily, ws)
     assert out.count() == daily.count()
     from emporium.plans.segmentation import save_json
-    save_json(spark, f"{ws}/metadata", {"best_model_name": "mystery"})
+    other = new_workspace(spark, "anomaly-unknown")
+    save_json(spark, f"{other}/metadata", {"best_model_name": "mystery"})
     with pytest.raises(ValueError):
-        an.anomaly_inference(daily, ws)
+        an.anomaly_inference(daily, other)
 
 
 def test_write_back_appends_each_run(spark, tiny_dir):
