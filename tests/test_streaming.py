@@ -217,3 +217,37 @@ def test_store_outcomes_equal_a_plain_python_reading(spark, small_dir, store_roo
     expected = _python_outcomes(messages)
     got = {(r.topic, r.partition, r.offset): r.outcome for r in ops.final_outcomes(spark, store_root).collect()}
     assert got == expected
+
+
+def test_bronze_counts_equal_a_plain_python_reading(spark, small_dir, bronze_root):
+    import json
+    from datetime import datetime
+
+    from emporium.sources.messages import TOPIC_FIELDS
+
+    def readable_ts(v):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d"):
+            try:
+                datetime.strptime(v, fmt)
+                return True
+            except ValueError:
+                pass
+        return False
+
+    expected = {}
+    for m in Tables(spark, small_dir).topic_messages.collect():
+        written, rejected = expected.get(m.topic, (0, 0))
+        try:
+            rec = json.loads(m.value)
+        except ValueError:
+            rec = None
+        ok = isinstance(rec, dict)
+        if ok:
+            for f in TOPIC_FIELDS[m.topic]:
+                if f.kind == "datetime" and not f.nullable:
+                    v = rec.get(f.name)
+                    if v is None or v in ("nan", "None", "NaT", "") or not readable_ts(str(v)):
+                        ok = False
+        expected[m.topic] = (written + ok, rejected + (not ok))
+    got = {r.topic: (r.rows_written, r.rows_rejected) for r in bronze_counts(spark, bronze_root).collect()}
+    assert got == expected
