@@ -258,3 +258,12 @@ def test_state_forecast_equals_pooled_exact_solve(spark, small_dir):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert math.isclose(got[k], v, rel_tol=1e-7, abs_tol=1e-6), k
+
+
+def test_forest_predictions_stay_within_training_revenues(spark, small_dir):
+    feats = f.monthly_features_from_tables(f.Tables(spark, small_dir))
+    train, _ = fc.split_rows(feats)
+    low, high = train.agg({"revenue": "min"}).first()[0], train.agg({"revenue": "max"}).first()[0]
+    preds = fc.fit_and_predict(feats, "random_forest")[1].collect()
+    assert preds and all(low - 1e-9 <= r.prediction <= high + 1e-9 for r in preds)
+    assert {r.model_name for r in preds} == {"random_forest"}
