@@ -88,7 +88,7 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, b
                                hit, "digest", row_bytes=256), "hit-texts")
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file"))
     first = texts.where(stays).select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
-    clashing = store(texts.join(first, "digest").where("text <> kept_text").select("digest").distinct(), "clashing-digests")
+    clashing = store(texts.join(first, "digest").where("text <> kept_text").select("digest"), "clashing-digests").distinct()
 
     groups = log.select("doc_id", "digest").join(state.select("digest", "keep_id", "copies"), "digest")
     if not clashing.isEmpty():  # different texts share a digest: there the text itself is the key

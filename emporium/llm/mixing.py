@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from emporium.llm.common import WORD, read_documents, store, text_of
 
 #: Documents that one task decides at a time.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 #: Documents that wait for the landing, which tries all their combinations with the two that a flight leaves.
 LANDING_ROWS = 12
 EDGE = 1e-9
@@ -123,7 +123,7 @@ def balanced_copies(docs: DataFrame, weights: Mapping[str | None, float] | None
             break
         is_open = F.col("chance").between(EDGE, 1 - EDGE)
         decided.append(rows.where(~is_open))
-        # Each block left LANDING_ROWS + 2 documents open at most, so blocks dwindle by a factor of a thousand.
+        # Each block left LANDING_ROWS + 2 documents open at most, so blocks dwindle by a factor of a hundred.
         fewer = F.ceil(F.col("blocks") * (LANDING_ROWS + 2) / F.lit(block_rows))
         open_rows = rows.where(is_open).withColumn("blocks", F.when(F.col("blocks") == 1, 1).otherwise(fewer))
         turn, blocks = turn + 1, math.ceil(blocks * (LANDING_ROWS + 2) / block_rows)
