@@ -13,6 +13,8 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -96,7 +98,7 @@ def within(trie: Trie, word: str, edits: int = 1) -> float:
 
 
 class Scorer:
-    """Weighs the terms of a text by their context. ``terms``: text, weight, and whether misspellings of it count."""
+    """Weighs the terms of a text by their context. ``terms``: text, weight (0: never a match), whether misspellings count."""
 
     def __init__(self, terms: Iterable[tuple[str, float, bool]]):
         terms = list(terms)
@@ -107,10 +109,13 @@ class Scorer:
         near = {n: [t for t, _ in words if abs(len(t) - n) <= 1] for n in range(4, max((len(t) + 2 for t, _ in words), default=4))}
         self.heads = {n: tuple(t[:len(t) // 2] for t in terms) for n, terms in near.items()}
         self.tails = {n: tuple(t[(len(t) + 1) // 2:] for t in terms) for n, terms in near.items()}
+        self.ordinary = {term for term, weight, _ in terms if not weight}
         self.known: dict[str, float] = {}
 
     def _match(self, word: str) -> float:
         word = word.lower()
+        if word in self.ordinary:
+            return 0.0
         if found := beginning(self.stems, word):
             return found
         if not word.isalpha():
@@ -153,15 +158,16 @@ def learn_terms(labelled: DataFrame, most: int = LEXICON_TERMS) -> list[tuple[st
 
     Returns each with a tenth of the log odds that its documents are toxic, and whether it is a common word of its
     own, not one of many with the same beginning; only such words are looked for in misspelt form.
+    Ordinary words that look like misspellings follow with weight 0.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"(\p{L}{3,})")))
     forms = F.transform(words, lambda w: F.array(*[F.substring(w, 1, n) for n in STEMS], F.concat(w, F.lit(" "))))  # a space ends whole words
-    counts = (labelled.select("toxic", F.explode(F.array_distinct(F.flatten(forms))).alias("form")).groupBy("form")
-              .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).where(F.col("toxic") >= LEAST_DOCUMENTS))
+    counts = store(labelled.select("toxic", F.explode(F.array_distinct(F.flatten(forms))).alias("form")).groupBy("form")
+                   .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).where(F.col("all") >= LEAST_DOCUMENTS), "word-counts")
     total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     usual = (total["toxic"] + 0.5) / (total["all"] - total["toxic"] + 0.5)
     odds = (F.col("toxic") + 0.5) / (F.col("all") - F.col("toxic") + 0.5) / usual
-    found = {r.form: r for r in counts.where((odds >= LEAST_ODDS) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))
+    found = {r.form: r for r in counts.where((odds >= LEAST_ODDS) & (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))
                                              & (F.col("toxic") >= COMMON * total["toxic"]))
              .orderBy(F.desc(odds), "form").limit(most).collect()}
     terms = {}
@@ -170,7 +176,10 @@ def learn_terms(labelled: DataFrame, most: int = LEXICON_TERMS) -> list[tuple[st
         stem = next((found[term[:n]] for n in STEMS if term[:n] in found), r)
         own = form != term and r["toxic"] > max(0.5 * stem["toxic"], VERY_COMMON * total["toxic"])
         terms[term] = (math.log((r["toxic"] + 0.5) / (r["all"] - r["toxic"] + 0.5)) / 10, own or terms.get(term, (0, False))[1])
-    return [(term, weight, own) for term, (weight, own) in terms.items()]
+    # Words that clean documents use as well are no misspellings, however near to a term.
+    near = [F.levenshtein("form", F.lit(term + " "), 1) == 1 for term, (_, own) in terms.items() if own]
+    ordinary = counts.where(reduce(or_, near)).where(F.col("toxic") < LEAST_SHARE * F.col("all")).collect() if near else []
+    return [(term, weight, own) for term, (weight, own) in terms.items()] + [(r.form.rstrip(), 0.0, False) for r in ordinary if r.form[-1] == " "]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 50) -> np.ndarray:
