@@ -4,7 +4,7 @@ Two permutations make all coordinates of a signature: the first scatters a docum
 shifted by one more place for each coordinate, ranks them. Documents whose signatures agree on a whole band
 share a bucket. Within a bucket each document is first compared with one pivot, not with all others: whoever
 links to the pivot is in its component. Those left over meet other pivots, and what still stands apart is
-compared with every member of another component that a small sketch does not rule out. So large groups of
+compared with every member of another component that a sketch does not rule out. So large groups of
 copies cost a few comparisons a document, and no link between different components of a bucket goes untested.
 Every link is confirmed on the full sets of shingles, as 64-bit hashes.
 """
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.common import LOWER, UPPER, WORD, join_by_size, read_documents, store, text_of
@@ -26,8 +26,8 @@ from emporium.llm.common import LOWER, UPPER, WORD, join_by_size, read_documents
 BANDS, ROWS = 28, 5
 #: Rounds of comparisons with one pivot a bucket, before all that still stands apart is compared.
 PIVOT_ROUNDS = 3
-#: Sketches of 128 bits of documents that are linked differ in more bits once in 10 million pairs.
-SKETCH_BITS = 32
+#: 64-bit parts of a document's sketch.
+SKETCH_PARTS = 16
 REMEMBERED = 1_000_000
 _WORDS = re.compile(WORD).findall
 _LOWER = str.maketrans(UPPER, LOWER)
@@ -86,11 +86,17 @@ def band_keys(sign: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sketches differ in no more bits than the sets do in shingles."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH_PARTS - 1)).astype(np.int64), minlength=64 * SKETCH_PARTS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, number of shingles, a digest of the set, the keys of its bands and a sketch, for every row."""
-    fields = ["n", "set_key", "bands", "a", "b"]
+    fields = ["n", "set_key", "bands", "sketch"]
 
-    @F.pandas_udf("n long, set_key binary, bands array<long>, a long, b long")
+    @F.pandas_udf("n long, set_key binary, bands array<long>, sketch array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in batches:
@@ -98,11 +104,10 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             for text in texts:
                 shingles = shingle_hashes(text, words, hashes)
                 if len(shingles):
-                    least = signature(shingles)
-                    a, b = np.packbits((least[:128] & 1).astype(np.uint8)).view(np.int64)
-                    rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(least), a, b))
+                    key = xxhash.xxh3_128_digest(shingles.tobytes())
+                    rows.append((len(shingles), key, band_keys(signature(shingles)), sketch(shingles)))
                 else:
-                    rows.append((0, None, None, 0, 0))
+                    rows.append((0, None, None, None))
             yield pd.DataFrame(rows, columns=fields)
 
     return docs.select("doc_id", sign(text_of("text")).alias("s")).select("doc_id", *[f"s.{field}" for field in fields])
@@ -148,11 +153,11 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether sizes and sketches of two documents leave a link possible."""
-    apart = F.bit_count(F.col(f"{x}.a").bitwiseXOR(F.col(f"{y}.a"))) + F.bit_count(F.col(f"{x}.b").bitwiseXOR(F.col(f"{y}.b")))
-    small, large = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
-    return (100 * small >= percent * large) & (apart <= SKETCH_BITS)
+def possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``x`` and ``y`` (structs with ``n`` and ``sketch``) that sizes and sketches don't rule out for certain."""
+    apart = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_PARTS))
+    least_apart = F.greatest(apart, F.abs(F.col("x.n") - F.col("y.n")))
+    return pairs.where((100 + percent) * least_apart <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,26 +171,25 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     signed = store(signatures(docs, words), "signatures")
     # Documents with equal sets are one class, which takes part once.
     classes = store(signed.where("n > 0 and doc_id is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "a", "b", "bands")]), "classes")
-    members = classes.select(F.explode("bands").alias("key"), F.struct("id", "n", "a", "b").alias("x"))
-    pivots = [F.min_by("x", F.xxhash64("x.id", F.lit(turn))).alias(f"p{turn}") for turn in range(PIVOT_ROUNDS)]
+                    .agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "bands")]), "classes")
+    x, y = (classes.select(F.col("id").alias(f"{v}_id"), F.struct("n", "sketch").alias(v)) for v in "xy")
+    members = classes.select(F.explode("bands").alias("key"), "id")
+    pivots = [F.min_by("id", F.xxhash64("id", F.lit(turn))).alias(f"p{turn}") for turn in range(PIVOT_ROUNDS)]
     shared = store(members.groupBy("key").agg(F.count("*").alias("size"), *pivots).where("size > 1").drop("size"), "buckets")
-    buckets = store(join_by_size(members, shared, "key", row_bytes=160), "bucket-members")
+    buckets = store(join_by_size(members, shared, "key"), "bucket-members")
 
     links, labels = None, classes.select("id", F.col("id").alias("component")).limit(0)
     for turn in range(PIVOT_ROUNDS + 1):
-        own = labels.select(F.col("id").alias("x_id"), F.col("component").alias("x_in"))
-        placed = buckets.join(own, F.col("x.id") == F.col("x_id"), "left").withColumn("x_in", F.coalesce("x_in", "x.id"))
+        placed = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        pivot = f"p{min(turn, PIVOT_ROUNDS - 1)}"
+        main = placed.where(F.col("id") == F.col(pivot)).select("key", F.col("component").alias("main"))
+        aside = store(placed.join(main, "key").where("component <> main").select("key", "id", "component", pivot), "aside")
         if turn < PIVOT_ROUNDS:
-            other = labels.select(F.col("id").alias("y_id"), F.col("component").alias("y_in"))
-            met = (placed.withColumn("y", F.col(f"p{turn}")).join(other, F.col("y.id") == F.col("y_id"), "left")
-                   .withColumn("y_in", F.coalesce("y_in", "y.id")).where((F.col("x_in") != F.col("y_in")) & _may_link("x", "y", percent)))
-        else:
-            placed = store(placed.select("key", "x", "x_in", F.col("p0.id").alias("pivot")), "placed")
-            main = placed.where("x.id = pivot").select("key", F.col("x_in").alias("main"))
-            aside = placed.join(main, "key").where("x_in <> main").select(F.col("key").alias("of"), F.col("x").alias("y"), F.col("x_in").alias("y_in"))
-            met = placed.join(aside, (F.col("key") == F.col("of")) & (F.col("x_in") != F.col("y_in")) & _may_link("x", "y", percent))
-        pairs = store(met.select(F.least("x.id", "y.id").alias("left"), F.greatest("x.id", "y.id").alias("right")).distinct(), "pairs")
+            met = aside.select(F.col("id").alias("x_id"), F.col(pivot).alias("y_id")).distinct().join(x, "x_id").join(y, "y_id")
+        else:  # whoever still stands apart meets all members of other components of its buckets
+            others = placed.join(aside.select("key").distinct(), "key", "left_semi").select("key", F.col("id").alias("y_id"), F.col("component").alias("y_in"))
+            met = aside.select("key", F.col("id").alias("x_id"), "component").join(x, "x_id").join(others.join(y, "y_id"), "key").where("component <> y_in")
+        pairs = store(possible(met, percent).select(F.least("x_id", "y_id").alias("left"), F.greatest("x_id", "y_id").alias("right")).distinct(), "pairs")
         if pairs.isEmpty():
             continue
         new = store(confirmed(docs, pairs, words, percent), "links")
