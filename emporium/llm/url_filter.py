@@ -43,7 +43,7 @@ def canonical_url(host: Column, path: Column, url: Column) -> Column:
 
 
 def _lane_bit(key: Column, lane: int) -> Column:
-    return F.shiftleft(F.lit(1), F.pmod(F.xxhash64(key, F.lit(lane)), F.lit(32)).cast("int"))
+    return F.call_function("shiftleft", F.lit(1), F.pmod(F.xxhash64(key, F.lit(lane)), F.lit(32)).cast("int"))
 
 
 def blocked_bloom(keys: DataFrame, most_blocks: int = MOST_BLOCKS) -> tuple[DataFrame, int]:
@@ -82,8 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFra
     sizes = sorted(r.size for r in keys.where("size is not null").select("size").distinct().collect())
 
     rows = store(url_parts(pages.select("page_id", "url")).withColumn("row", F.monotonically_increasing_id()), "url-parts")
-    labels = F.size(F.split("host", r"\."))
-    hosts = F.transform(F.sequence(F.lit(1), labels), lambda n: F.substring_index("host", ".", -n))
+    hosts = F.expr("transform(sequence(1, size(split(host, '[.]'))), n -> substring_index(host, '.', -n))")
     starts = F.array(*[F.when(F.length("path") >= size, F.substring("path", 1, size)) for size in sizes]) if sizes else F.array().cast("array<string>")
     fits = F.flatten(F.transform(hosts, lambda host: F.transform(starts, lambda start: F.concat(F.lit("rule "), host, start))))
     found = F.when(F.col("host") != "", F.array_compact(F.concat(fits, F.array(F.concat(F.lit("page "), canonical))))).otherwise(F.array().cast("array<string>"))
