@@ -77,7 +77,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def followed(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Each row of ``doc_id`` and ``text`` with the ``next_text`` in ascending order of ids; the first follows the last.
+    """Each row of ``docs`` (``doc_id``, ``text`` and more) with the ``next`` one by id, as a struct; the first follows the last.
 
     Rows are cut into shards at ids of their own, and the first row of each shard also goes to the end of the
     shard before it, so the texts move once and no task gets more than a shard. A missing id comes first, and
@@ -106,18 +106,19 @@ def followed(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
                                                                    F.struct(before.alias("shard"), F.lit(True).alias("ahead"))))
                                              .otherwise(F.array(F.struct(F.col("shard").alias("shard"), F.lit(False).alias("ahead"))))))
     order = Window.partitionBy("at.shard").orderBy("at.ahead", F.col("doc_id").asc_nulls_first(), "text")
-    return both.withColumn("next_text", F.lead("text").over(order)).where("not at.ahead").select("doc_id", "text", "next_text")
+    return both.withColumn("next", F.lead(F.struct(*docs.columns)).over(order)).where("not at.ahead").select(*docs.columns, "next")
 
 
 def fingerprint_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and of its text with the second half taken over from the next document."""
-    docs = read_documents(spark, source_dir).select("doc_id", text_of("text").alias("text"))
+    text = text_of("text")
+    docs = read_documents(spark, source_dir).select("doc_id", text.alias("text"), winnow(text).alias("own"))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))
-    rows = followed(docs).select("doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                                 F.array(winnow(F.col("text")), winnow(edited), winnow(F.col("next_text"))).alias("f"))
-    rows = rows.select("doc_id", "n_chars", "edited_sha256", F.explode(F.array("f")).alias("f"))  # computed once for all columns below
-    own, changed, following = (F.col("f")[i] for i in range(3))
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
+    rows = followed(docs).select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "own", F.col("next.own").alias("following"))
+    # An explode keeps the optimizer from repeating the work for each column below.
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "following", F.explode(F.array(winnow(F.col("edited")))).alias("changed"))
+    own, changed, following = F.col("own"), F.col("changed"), F.col("following")
     return rows.select("doc_id", "n_chars", "edited_sha256", spelt(own).alias("fingerprint"), spelt(changed).alias("edited_fingerprint"),
                        likeness(own, changed).alias("near_edited"), likeness(own, following).alias("near_next"))
