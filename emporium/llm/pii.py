@@ -203,8 +203,8 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
 def _plausible(kind: str, found: str) -> bool:
     """What the field calls personal data must hold enough of it."""
     digits = sum(c.isdigit() for c in found)
-    letters = sum(c.isalpha() for c in found)
-    return {"email": letters >= 5 and bool(re.search(r"@|\bat\b", found, re.IGNORECASE)), "ip": 4 <= digits <= 12 and not letters,
+    letters = any(c.isalpha() for c in found)
+    return {"email": bool(re.search(r"\w\W*(@|\bat\b)\W*\w.*(\.|\bdot\b) ?[A-Za-z]{2,}$", found, re.IGNORECASE)), "ip": 4 <= digits <= 12 and not letters,
             "card": 13 <= digits <= 19 and not letters, "phone": 8 <= digits <= 15 and not letters}[kind]
 
 
@@ -252,6 +252,7 @@ def personal_data(field: Field) -> Callable[[Column], Column]:
 LABELLED: list[tuple[str, list[tuple[str, str]]]] = [
     ("Write to anna.berg@mail.example.com today.", [("email", "anna.berg@mail.example.com")]),
     ("write to anna (at) mail.example.com now", [("email", "anna (at) mail.example.com")]),
+    ("ask lea (at) box3.example.net first", [("email", "lea (at) box3.example.net")]),
     ("Reach joe [at] example dot com any time", [("email", "joe [at] example dot com")]),
     ("mail max_m @ example.org please", [("email", "max_m @ example.org")]),
     ("my email is kim at example dot org thanks", [("email", "kim at example dot org")]),
