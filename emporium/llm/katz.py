@@ -26,7 +26,7 @@ from emporium.session import new_workspace
 #: Words with their own row and column in the table of pairs (the end of a text is one of them).
 PAIR_WORDS = 1023
 #: Words whose counts every worker holds.
-HELD_WORDS = 200_000
+HELD_WORDS = 50_000
 #: Counts above this are not discounted.
 RELIABLE = 5
 #: The end of a text; words never hold a line feed.
