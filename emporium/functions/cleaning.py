@@ -56,14 +56,19 @@ def parse_timestamp(c: Column | str, layouts=TIMESTAMP_LAYOUTS, shapes=TIMESTAMP
     return F.coalesce(*attempts).cast(T.TimestampNTZType())
 
 
+# A decimal number as people write it, or one of the names of special values; not 9d, 1.5f or 0x1p3.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
+
+
 def truncating_int(c: Column | str) -> Column:
     """Text read as a decimal number and truncated toward zero ('46.0' -> 46, '-3.9' -> -3)."""
-    return _col(c).try_cast("double").try_cast("int")
+    return as_double(c).try_cast("int")
 
 
 def as_double(c: Column | str) -> Column:
     """Text read as a decimal number; 'NaN' reads as NaN; unreadable gives null."""
-    return _col(c).try_cast("double")
+    c = _col(c)
+    return F.when(c.cast("string").rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def is_plain_integer(c: Column | str) -> Column:

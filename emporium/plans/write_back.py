@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +39,8 @@ RESULT_SCHEMAS = {
 
 
 def run_time(now: dt.datetime | None = None) -> dt.datetime:
-    """One run stamp, in whole seconds."""
-    return (now or dt.datetime.now()).replace(microsecond=0)
+    """The run stamp as given, or the current time in whole seconds."""
+    return now or dt.datetime.now().replace(microsecond=0)
 
 
 def append_results(df: DataFrame, root: str, table: str, run_ts: dt.datetime | None = None) -> int:
@@ -53,10 +53,9 @@ def append_results(df: DataFrame, root: str, table: str, run_ts: dt.datetime | N
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != "created_at"]
     out = df.select(*cols, F.lit(stamp).cast(T.TimestampNTZType()).alias("created_at"))
-    out.write.mode("append").parquet(path)
-    written = spark.read.schema(schema).parquet(path).where(F.col("created_at") == F.lit(stamp).cast(
-        T.TimestampNTZType()))
-    return written.count()
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return written.get["rows"]
 
 
 def ml_write_back(spark: SparkSession, source_dir: str, root: str, run_ts: dt.datetime | None = None) -> DataFrame:

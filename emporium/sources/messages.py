@@ -99,9 +99,9 @@ def text_schema(topic: str) -> T.StructType:
 
 
 def is_json_object(value: Column | str = "value") -> Column:
-    """True when the text is a complete JSON object (not an array, scalar or truncated text)."""
+    """True when the text is a complete JSON object (not an array, scalar, truncated text or one with more after it)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    return F.json_object_keys(v).isNotNull() & v.rlike(r"\}\s*$")
 
 
 def decode(messages: DataFrame, topic: str) -> DataFrame:

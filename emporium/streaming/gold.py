@@ -8,6 +8,8 @@ at once, and a replayed batch rewrites its own version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def refresh_gold(spark: SparkSession, bronze_root: str, gold_root: str, batch_id
     fact = build_fact(t["order_headers"], t["order_lines"], t["payments"], t["reviews"])
     fact = fact.withColumn(FACT_PARTITION, (F.col("purchase_date_key") / 100).cast("int"))
     return publish_version(fact, f"{gold_root}/fact_order_items", sort_key=("order_id", "order_item_id"),
-                           partition_by=(FACT_PARTITION,), version=f"batch-{batch_id:012d}")
+                           partition_by=(FACT_PARTITION,), version=f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")  # a replayed batch gets a version of its own
 
 
 def gold_writer(bronze_root: str, gold_root: str):
