@@ -3,7 +3,7 @@
 After each bronze micro-batch is written, silver and the fact are rebuilt from
 every bronze row written so far (batches up to this one) and published as a
 new version named after the batch; the pointer swap makes each refresh visible
-at once, and a replayed batch rewrites its own version.
+at once, and a replayed batch publishes another version.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def refresh_gold(spark: SparkSession, bronze_root: str, gold_root: str, batch_id
     fact = build_fact(t["order_headers"], t["order_lines"], t["payments"], t["reviews"])
     fact = fact.withColumn(FACT_PARTITION, (F.col("purchase_date_key") / 100).cast("int"))
     return publish_version(fact, f"{gold_root}/fact_order_items", sort_key=("order_id", "order_item_id"),
-                           partition_by=(FACT_PARTITION,), version=f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")  # a replayed batch gets a version of its own
+                           partition_by=(FACT_PARTITION,), version=f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
 
 def gold_writer(bronze_root: str, gold_root: str):
