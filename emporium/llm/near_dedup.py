@@ -28,7 +28,8 @@ BANDS, ROWS = 28, 5
 PIVOT_ROUNDS = 3
 #: 64-bit parts of a document's sketch.
 SKETCH_PARTS = 16
-REMEMBERED = 1_000_000
+#: Words whose hashes a worker remembers.
+REMEMBERED = 50_000
 _WORDS = re.compile(WORD).findall
 _LOWER = str.maketrans(UPPER, LOWER)
 
