@@ -1,9 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-* Sampling: each tree draws about ``sample_size`` rows by a seeded hash of the
-  row id and tree id. Large inputs are first thinned to a pool whose size is
-  bounded by the forest parameters, so the work per tree never grows with
-  the table.
+* Sampling: each tree draws ``sample_size`` rows by a seeded hash of the row id
+  and tree id. A row is copied only for the trees whose draw it may enter, so
+  the work per tree never grows with the table.
 * Growing: ``groupBy("tree_id").applyInPandas`` grows one tree per group to a
   height limit of ceil(log2(sample_size)); nodes come back as a table.
 * Scoring: the node table is bounded by trees x (2 x sample_size - 1) rows; it
@@ -43,21 +42,17 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def draw_samples(df: DataFrame, id_cols: Sequence[str], features: Sequence[str], n_trees: int,
-                 sample_size: int, seed: int, pool_factor: int = 4) -> tuple[DataFrame, int]:
+                 sample_size: int, seed: int) -> tuple[DataFrame, int]:
     """Rows of each tree's sample, tagged with ``tree_id``; also returns the sample size used."""
     n = df.count()
     psi = int(min(sample_size, n))
-    rows = df.select(*id_cols, *features).withColumn("_u", _unit_hash(*[F.col(c) for c in id_cols], F.lit(seed)))
-    pool_cap = pool_factor * n_trees * psi
-    if n > pool_cap:
-        rows = rows.where(F.col("_u") < pool_cap / n)
-        pool = pool_cap
-    else:
-        pool = n
-    keep = min(1.0, 3.0 * psi / max(pool, 1))
-    per_tree = (rows.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-                .withColumn("_v", _unit_hash(*[F.col(c) for c in id_cols], F.col("tree_id"), F.lit(seed + 1)))
-                .where(F.col("_v") < keep))
+    keep = min(1.0, 3.0 * psi / max(n, 1))
+
+    def draw(tree_id) -> F.Column:
+        return _unit_hash(*[F.col(c) for c in id_cols], tree_id, F.lit(seed + 1))
+
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree_id: draw(tree_id) < keep)
+    per_tree = df.select(*id_cols, *features, F.explode(trees).alias("tree_id")).withColumn("_v", draw(F.col("tree_id")))
     picked = per_tree.groupBy("tree_id").applyInPandas(
         lambda pdf: pdf.nsmallest(psi, "_v"), per_tree.schema)
     return picked.select("tree_id", *features), psi

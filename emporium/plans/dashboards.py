@@ -68,13 +68,14 @@ FROM f GROUP BY 1, 2
 """
 
 
+def _months_before(column: str, months: int) -> F.Column:
+    """The value of the calendar month that many months earlier, null if it has no row. The window holds monthly rows only."""
+    return F.max(column).over(Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-months, -months))
+
+
 def mom_growth(trend: DataFrame) -> DataFrame:
     """Growth on the immediately preceding calendar month; a gap month gives null."""
-    prev = trend.select(
-        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).alias("year"),
-        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).alias("month"),
-        F.col("revenue").alias("prev_revenue"))
-    out = trend.join(prev, ["year", "month"], "left")
+    out = trend.withColumn("prev_revenue", _months_before("revenue", 1))
     growth = F.when(F.col("prev_revenue") != 0, (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
     return out.select("year", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
@@ -89,9 +90,8 @@ FROM t LEFT JOIN t p ON (p.year * 12 + p.month) = (t.year * 12 + t.month) - 1
 
 def yoy_growth(trend: DataFrame) -> DataFrame:
     """Each month against the same month one year earlier."""
-    prev = trend.select((F.col("year") + 1).alias("year"), "month",
-                        F.col("revenue").alias("revenue_prev_year"), F.col("orders").alias("orders_prev_year"))
-    out = trend.join(prev, ["year", "month"], "left")
+    out = trend.select("*", _months_before("revenue", 12).alias("revenue_prev_year"),
+                       _months_before("orders", 12).alias("orders_prev_year"))
     growth = F.when(F.col("revenue_prev_year") != 0,
                     (F.col("revenue") - F.col("revenue_prev_year")) / F.col("revenue_prev_year"))
     return out.select("year", "month", "revenue", "orders", "revenue_prev_year", "orders_prev_year",
@@ -134,8 +134,9 @@ def _with_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_categories(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` categories with the most revenue (null is a category), with item counts."""
-    per_cat = _with_category(fact, products).groupBy("category").agg(
-        F.sum(_revenue()).alias("revenue"), F.count("*").alias("items"))
+    per_product = fact.groupBy("product_id").agg(F.sum(_revenue()).alias("revenue"), F.count("*").alias("items"))
+    per_cat = _with_category(per_product, products).groupBy("category").agg(
+        F.sum("revenue").alias("revenue"), F.sum("items").alias("items"))
     order = [F.col("revenue").desc(), F.col("category").asc_nulls_last()]
     top = per_cat.orderBy(*order).limit(n)
     # The window ranks at most n rows.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emporium.functions.calendar import key_to_date
 from emporium.operators.rows import distinct_rows
 from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL
+from emporium.sources.sinks import written_once
 from emporium.sources.tables import SPECS, Tables
 
 RFM_FEATURES = ("recency", "frequency", "monetary", "avg_order_value")
@@ -150,6 +151,38 @@ FROM j GROUP BY customer_unique_id
 """
 
 
+def customer_retention(sales: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Customers and revenue of each monthly cohort of new customers, by months since their first order.
+
+    Orders are first summed per person and month, so the window that finds a person's first month holds one
+    row a month, however many orders the person placed.
+    """
+    people = distinct_rows(buyers.select("customer_id", "customer_unique_id")).where(F.col("customer_unique_id").isNotNull())
+    active = sales.join(people, "customer_id").groupBy(
+        "customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")).agg(
+        F.sum("payment_value").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = active.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", "customers", (F.col("customers") / everyone).alias("retention"), "revenue")
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH s AS ({BASE_SALES_SQL}),
+b AS (SELECT DISTINCT customer_id, customer_unique_id AS person FROM buyers WHERE customer_unique_id IS NOT NULL),
+o AS (SELECT b.person, CAST(date_trunc('month', s.order_purchase_timestamp) AS DATE) AS month, s.payment_value
+      FROM s JOIN b ON s.customer_id = b.customer_id),
+c AS (SELECT person, min(month) AS cohort_month FROM o GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS people FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, o.month) AS INTEGER) AS months_since,
+       count(DISTINCT o.person) AS customers, count(DISTINCT o.person) / any_value(n.people) AS retention,
+       sum(o.payment_value) AS revenue
+FROM o JOIN c ON o.person = c.person JOIN n ON c.cohort_month = n.cohort_month GROUP BY 1, 2
+"""
+
+
 def fit_scaler(df: DataFrame, cols: Sequence[str] = RFM_FEATURES) -> DataFrame:
     """Mean and population deviation of each column: a one-row table of fitted statistics."""
     return df.agg(*[F.avg(c).alias(f"{c}_mean") for c in cols],
@@ -362,11 +395,16 @@ def rfm_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm_features(sales_from_tables(t), t.buyers)
 
 
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return customer_retention(sales_from_tables(t), t.buyers)
+
+
 def standardize_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from emporium.plans.segmentation import save_scaler
     from emporium.session import new_workspace
     t = Tables(spark, source_dir)
-    scaled, stats = standardize(rfm_features(sales_from_tables(t), t.buyers))
+    scaled, stats = standardize(written_once(rfm_features(sales_from_tables(t), t.buyers), "rfm"))
     save_scaler(stats, new_workspace(spark, "scaler"))
     return scaled
 

@@ -22,6 +22,7 @@ from emporium.plans.features import (FORECAST_FEATURES,
                                      sales_from_tables, state_monthly_features, time_split)
 from emporium.plans.segmentation import save_json, load_json
 from emporium.session import new_workspace
+from emporium.sources.sinks import written_once
 from emporium.sources.tables import Tables
 
 SEED = 42
@@ -75,7 +76,11 @@ def holdout_predictions(model: PipelineModel, test: DataFrame, model_name: str,
 
 def fit_and_predict(features: DataFrame, model_name: str, keys: Sequence[str] = ()) -> tuple[PipelineModel, DataFrame]:
     train, test = split_rows(features, keys)
-    model = ESTIMATORS[model_name]().fit(train)
+    estimator = ESTIMATORS[model_name]()
+    regressor = estimator.getStages()[-1]
+    if regressor.hasParam("maxBins"):  # a bin for each training row, so that trees can split between any two
+        regressor.setMaxBins(max(2, train.count()))
+    model = estimator.fit(train)
     return model, holdout_predictions(model, test, model_name, keys)
 
 
@@ -231,7 +236,7 @@ def state_revenue_forecast(state_features: DataFrame, horizon: int = 3) -> DataF
 # --------------------------------------------------------------------------- jobs over a source folder
 
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_features_from_tables(Tables(spark, source_dir))
+    return written_once(monthly_features_from_tables(Tables(spark, source_dir)), "monthly-features")
 
 
 def forecast_linear_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,12 +280,10 @@ def forecast_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    sales = sales_from_tables(t)
-    monthly = monthly_revenue(sales)
+    monthly = written_once(monthly_revenue(sales_from_tables(Tables(spark, source_dir))), "monthly-revenue")
     return forecast_curve(monthly, monthly_features(monthly))
 
 
 def state_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return state_revenue_forecast(state_monthly_features(sales_from_tables(t), t.buyers))
+    return state_revenue_forecast(written_once(state_monthly_features(sales_from_tables(t), t.buyers), "state-features"))

@@ -265,19 +265,18 @@ LEFT JOIN sp ON f.product_id = sp.product_id
 
 def gold_checks(fact: DataFrame, items: DataFrame, calendar: DataFrame) -> DataFrame:
     """Two reconciliation checks: fact rows against distinct item rows, and date keys against the calendar."""
-    spark = fact.sparkSession
-    keys = fact.select(F.explode(F.array(*[F.col(c) for c in DATE_KEY_COLUMNS.values()])).alias("date_key")) \
-        .where(F.col("date_key") != 0)
-    known = keys.join(F.broadcast(calendar.select("date_key")), "date_key", "left_semi")
-    fact_rows = fact.select(F.count("*")).scalar()
+    places = F.posexplode(F.array(*[F.col(c) for c in DATE_KEY_COLUMNS.values()])).alias("place", "date_key")
+    # One read of the fact: a row for each date key and the column it stands in.
+    per_key = fact.select(places).groupBy("place", "date_key").agg(F.count("*").alias("n"))
+    known = calendar.select("date_key", F.lit(True).alias("known"))
+    dated = F.when(F.col("date_key") != 0, F.col("n"))
+    found = per_key.join(F.broadcast(known), "date_key", "left").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("rows"), F.sum(dated).alias("keys"),
+        F.sum(F.when(F.col("known"), dated)).alias("known_keys")).na.fill(0)
     item_rows = distinct_rows(items, SPECS["order_lines"].key).select(F.count("*")).scalar()
-    key_count = keys.select(F.count("*")).scalar()
-    known_count = known.select(F.count("*")).scalar()
-    one = spark.range(1)
-    rows = one.select(F.lit("fact_rows").alias("check_name"), item_rows.alias("expected"),
-                      fact_rows.alias("actual")).unionByName(
-        one.select(F.lit("date_keys").alias("check_name"), key_count.alias("expected"),
-                   known_count.alias("actual")))
+    checks = [F.struct(F.lit(name).alias("check_name"), expected.alias("expected"), F.col(actual).alias("actual"))
+              for name, expected, actual in (("fact_rows", F.col("items"), "rows"), ("date_keys", F.col("keys"), "known_keys"))]
+    rows = found.withColumn("items", item_rows).select(F.inline(F.array(*checks)))
     return rows.withColumn("passed", F.col("expected") == F.col("actual"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators.rows import first_per_key
-from emporium.session import shared_root
+from emporium.session import new_workspace, shared_root
 
 POINTER_FILE = "_CURRENT"
 
@@ -124,6 +124,13 @@ def append_table(df: DataFrame, path: str, sort_key: Sequence[str] = ()) -> None
 
 # --------------------------------------------------------------------------- keyed loads
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back, so that later steps don't compute it again."""
+    path = f"{new_workspace(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def seed_if_empty(df: DataFrame, target: str, schema: T.StructType | None = None) -> int:
     """Append ``df`` to ``target`` only when the target is absent or holds no rows.
 

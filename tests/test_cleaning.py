@@ -17,6 +17,7 @@ CASES = [
     ("cast_with_defaults", messages.cast_with_defaults_job, messages.CAST_WITH_DEFAULTS_SQL),
     ("parse_timestamps", messages.parse_timestamps_job, messages.PARSE_TIMESTAMPS_SQL),
     ("fk_orphans", integrity.fk_orphans_job, integrity.FK_ORPHANS_SQL),
+    ("payment_reconciliation", integrity.payment_reconciliation_job, integrity.PAYMENT_RECONCILIATION_SQL),
     ("table_counts", integrity.table_counts_job, integrity.TABLE_COUNTS_SQL),
     ("dedup_transactions", integrity.dedup_transactions_job, integrity.DEDUP_TRANSACTIONS_SQL),
     ("coerce_by_name", bulk.coerce_by_name_job, bulk.COERCE_BY_NAME_SQL),

@@ -8,6 +8,7 @@ import math
 import pytest
 from compare import assert_matches_sql, duck
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from emporium.plans import features as f
 from emporium.plans import forecasting as fc
@@ -23,6 +24,7 @@ FEATURE_CASES = [
     ("monthly_features", f.monthly_features_job, f.MONTHLY_FEATURES_SQL),
     ("time_split", f.time_split_job, f.TIME_SPLIT_SQL),
     ("rfm_features", f.rfm_features_job, f.RFM_FEATURES_SQL),
+    ("customer_retention", f.customer_retention_job, f.CUSTOMER_RETENTION_SQL),
     ("standardize", f.standardize_job, f.STANDARDIZE_SQL),
     ("zscore_anomalies", f.zscore_anomalies_job, f.ZSCORE_ANOMALIES_SQL),
     ("anomaly_summary", f.anomaly_summary_job, f.ANOMALY_SUMMARY_SQL),
@@ -267,3 +269,18 @@ def test_forest_predictions_stay_within_training_revenues(spark, small_dir):
     preds = fc.fit_and_predict(feats, "random_forest")[1].collect()
     assert preds and all(low - 1e-9 <= r.prediction <= high + 1e-9 for r in preds)
     assert {r.model_name for r in preds} == {"random_forest"}
+
+
+def test_saved_segmentation_scores_people_as_it_labelled_them(spark):
+    rfm, workspace = f.rfm_features_job(spark, data_dir("sf0.001")), new_workspace(spark, "saved-segmentation")
+    seg.segment_selection(rfm, workspace, ks=(3,), restarts=1)
+    scored = {r.customer_unique_id: r.cluster_id for r in seg.segment_inference(rfm, workspace).collect()}
+    saved = {r.customer_unique_id: r.cluster_id for r in spark.read.parquet(f"{workspace}/best_labels").collect()}
+    assert scored == saved and set(scored.values()) == {0, 1, 2}
+
+
+def test_every_tree_draws_its_rows_from_the_whole_table(spark):
+    from emporium.operators.isolation_forest import draw_samples
+    rows, size = draw_samples(spark.range(20_000).withColumn("x", F.col("id").cast("double")), ["id"], ["x"], 3, 50, seed=1)
+    drawn = [r.x for r in rows.collect()]
+    assert size == 50 and len(drawn) == 150 and min(drawn) < 2_000 and max(drawn) > 18_000
