@@ -1,12 +1,13 @@
 """Language-model scores with Katz backoff.
 
-Single words are counted for the whole vocabulary. Pairs are counted for the most frequent words, with all rarer
-ones as one class, so the table of pairs is bounded by a parameter while its counts cover every training token.
-Counts of seen pairs are discounted by Good and Turing's estimate; what that frees goes to unseen pairs by the
-frequency of their second word, with a backoff weight that makes each context's probabilities add up to exactly
-one. A word of the rare class gets its own share of the class.
-
-Workers look frequent words up in a table of bounded size; the rest of the words go through an exact join.
+Words and pairs of words are counted over all training texts. Counts of pairs are discounted by Good and Turing's
+estimate; what that frees goes to the words never seen after a context, by their own frequency, with a backoff
+weight that makes each context's probabilities add up to exactly one. Words outside a vocabulary of bounded size
+form one class in pairs; each of them gets its own share of the class, from the table of all words.
+
+The pairs grow with the corpus, so they are never held whole. A pair is a 32-bit key, and the keys are dealt into
+ranges. Workers count the pairs of a block of texts before they send them to their ranges, both to learn and to
+score: there the pairs of the texts meet the learnt counts, and only sums per text come back.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -21,17 +23,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.common import WORD, lower_ascii, read_documents, store, text_of
-from emporium.session import new_workspace
 
-#: Words with their own row and column in the table of pairs (the end of a text is one of them).
-PAIR_WORDS = 1023
-#: Words whose counts every worker holds.
-HELD_WORDS = 50_000
+#: Words with an id of their own in pairs; with the class of all others they fill 16 bits.
+VOCABULARY = 65_535
 #: Counts above this are not discounted.
 RELIABLE = 5
+#: Count that each context keeps for words never seen after it, besides what discounts free.
+RESERVE = 0.5
+#: Tokens that a worker counts at a time, and those that one range of keys should hold.
+BLOCK_TOKENS, RANGE_TOKENS = 1_000_000, 4_000_000
+LEAST_RANGES, MOST_RANGES = 32, 4096
+#: An odd factor spreads keys evenly over the 32-bit numbers; the other one undoes it.
+SPREAD = 0x9E3779B1
+GATHER = pow(SPREAD, -1, 1 << 32)
 #: The end of a text; words never hold a line feed.
 END = "\n"
 _WORDS = re.compile(WORD).findall
+_BLOCKS = "range int, slice int, keys binary, times binary, owners binary, texts binary"
 
 
 def words_of(text: Column) -> Column:
@@ -39,84 +47,211 @@ def words_of(text: Column) -> Column:
     return F.concat(F.regexp_extract_all(lower_ascii(text), F.lit(f"({WORD})")), F.array(F.lit(END)))
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Factor for each count from 0 to ``RELIABLE``, by Good-Turing; 1 where the counts of counts don't allow one."""
-    of = np.bincount(np.minimum(counts[counts > 0], RELIABLE + 2), minlength=RELIABLE + 3).astype(float)
+def discounts(of: np.ndarray) -> np.ndarray:
+    """Factor for each count from 0 to ``RELIABLE``, by Good-Turing, where ``of[r]`` pairs were seen r times.
+
+    It is 1 where the counts of counts don't allow one.
+    """
     factor = np.ones(RELIABLE + 1)
     if of[1] > 0 and (rest := (RELIABLE + 1) * of[RELIABLE + 1] / of[1]) < 1:
         for r in range(1, RELIABLE + 1):
             if of[r] > 0:
                 better = ((r + 1) * of[r + 1] / (r * of[r]) - rest) / (1 - rest)
                 factor[r] = better if 0 < better < 1 else 1.0
-    # Some mass must be left for unseen pairs.
-    factor[1] = min(factor[1], 0.95)
     return factor
 
 
-def katz(pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Probability of each word (column) after each word (row) from counts of pairs and the words' own probabilities."""
-    factor = discounts(pairs.ravel())
-    kept = np.where(pairs > RELIABLE, pairs, pairs * factor[np.minimum(pairs, RELIABLE)])
-    total, seen = pairs.sum(axis=1, keepdims=True), pairs > 0
-    direct = np.divide(kept, total, out=np.zeros(pairs.shape), where=total > 0)
-    free, unseen = 1 - direct.sum(axis=1, keepdims=True), np.where(seen, 0, single).sum(axis=1, keepdims=True)
-    weight = np.divide(free, unseen, out=np.zeros_like(free), where=unseen > 1e-12)
-    result = np.where(seen, direct, weight * single)
-    return result / result.sum(axis=1, keepdims=True)  # contexts in which every word was seen keep what was freed
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then all second ones and so on: small numbers compress to little."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, dtype: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def keys_to_bytes(keys: np.ndarray) -> bytes:
+    """Ascending keys as the steps between them."""
+    return to_bytes(np.diff(keys, prepend=np.uint32(0)))
+
+
+def keys_from_bytes(data: bytes) -> np.ndarray:
+    return np.cumsum(from_bytes(data, np.uint32), dtype=np.uint32)
+
+
+def words_of_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the first and second word of pairs."""
+    both = keys * np.uint32(GATHER)
+    return (both >> np.uint32(16)).astype(np.int64), (both & np.uint32(0xFFFF)).astype(np.int64)
+
+
+def word_ids(words: list[str], ids: dict[str, int]) -> np.ndarray:
+    """Ids of words; all that have none share the next free one."""
+    return np.fromiter(map(ids.get, words, repeat(len(ids))), np.uint32, len(words))
+
+
+def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices: int, by_text: bool) -> DataFrame:
+    """Counted pairs of ``texts`` (``key``, ``text``) a block and range of keys, for each text or for all of a block."""
+    shared = texts.sparkSession.sparkContext.broadcast(ids)
+    starts = np.arange(1, ranges, dtype=np.uint64) * ((1 << 32) // ranges)
+
+    def deal(keys: list[int], lines: list[np.ndarray]) -> pd.DataFrame:
+        owners = np.repeat(np.arange(len(lines), dtype=np.uint64) * by_text, [len(line) for line in lines])
+        each, times = np.unique(np.concatenate(lines).astype(np.uint64) << np.uint64(32) | owners, return_counts=True)
+        pairs, owners = (each >> np.uint64(32)).astype(np.uint32), each.astype(np.uint32)
+        cuts, keys = [0, *np.searchsorted(pairs, starts.astype(np.uint32)), len(pairs)], np.array(keys, np.int64)
+        rows = []
+        for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                present, owner = np.unique(owners[a:b], return_inverse=True)
+                rows.append((number, int(keys[0] % slices), keys_to_bytes(pairs[a:b]), to_bytes(times[a:b].astype(np.int64)),
+                             to_bytes(owner.astype(np.uint32)), keys[present].tobytes()))
+        return pd.DataFrame(rows, columns=["range", "slice", "keys", "times", "owners", "texts"])
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, keys, lines, size = shared.value, [], [], 0
+        end = ids.get(END, len(ids))
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"]):
+                line = word_ids([END, *_WORDS(text), END], ids)  # a text begins after the end of another
+                lines.append((line[:-1] << np.uint32(16) | line[1:]) * np.uint32(SPREAD))
+                keys.append(key)
+                size += len(line)
+                if size >= BLOCK_TOKENS:
+                    yield deal(keys, lines)
+                    keys, lines, size = [], [], 0
+        if keys:
+            yield deal(keys, lines)
+
+    return texts.mapInPandas(count, _BLOCKS)
+
+
+def add_up(group: pd.DataFrame) -> pd.DataFrame:
+    """One row of all pairs in the rows of a range."""
+    keys = np.concatenate([keys_from_bytes(data) for data in group["keys"]])
+    times = np.concatenate([from_bytes(data, np.int64) for data in group["times"]])
+    order = np.argsort(keys, kind="stable")
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return pd.DataFrame({"range": group["range"].iloc[:1], "keys": [keys_to_bytes(keys[first])], "times": [to_bytes(np.add.reduceat(times, first))]})
 
 
 @dataclass
 class Model:
-    """Counts of single words as a stored table, those of frequent words, and log10 probabilities of pairs."""
+    """Tables of words and pairs, and what the words of the vocabulary need for their probabilities, by id."""
 
     words: DataFrame
-    held: dict[str, int]
-    pair_words: dict[str, int]
-    pairs: np.ndarray
+    pairs: DataFrame
+    ranges: int
+    ids: dict[str, int]
     tokens: int
     types: int
+    single: np.ndarray
+    factor: np.ndarray
+    total: np.ndarray
+    backoff: np.ndarray
 
-    def log_single(self, count) -> np.ndarray:
-        """log10 probability of words seen ``count`` times; one share is left for all words never seen."""
-        return np.log10((np.asarray(count) + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+    def log_pairs(self, before: np.ndarray, word: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after another, for pairs that training saw ``seen`` times."""
+        kept = np.where(seen > RELIABLE, seen, seen * self.factor[np.minimum(seen, RELIABLE)])
+        return np.log10(np.where(seen > 0, kept / self.total[before], self.backoff[before] * self.single[word]))
 
 
-def _pair_ids(text: str, ids: dict[str, int], other: int) -> np.ndarray:
-    found = _WORDS(text)
-    return np.fromiter((ids.get(word, other) for word in (*found, END)), np.int64, len(found) + 1)
+def backoff_weights(counts: np.ndarray, single: np.ndarray, by_count: np.ndarray, followers: np.ndarray,
+                    covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Discounts, and the total and backoff weight of each context.
 
+    ``by_count[v, r]`` of the words after context v were seen r times there, up to ``RELIABLE`` + 1; ``followers``
+    counts all words seen after it, and ``covered`` adds up their own probabilities.
+    """
+    factor = discounts(by_count.sum(axis=0))
+    freed = by_count[:, :RELIABLE + 1] @ (np.arange(RELIABLE + 1) * (1 - factor))
+    some_unseen = followers < len(single)
+    total = np.where(some_unseen, counts + RESERVE, counts - freed)
+    return factor, total, np.where(some_unseen, (freed + RESERVE) / total / np.maximum(1 - covered, single.min()), 0.0)
 
-def train(docs: DataFrame, pair_words: int = PAIR_WORDS, held_words: int = HELD_WORDS) -> Model:
-    """Count words and pairs of all rows of ``docs``; null texts count as empty ones, which have an end only."""
-    spark = docs.sparkSession
-    text = text_of("text")
-    words = store(docs.select(F.explode(words_of(text)).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    held = {r.word: r.n for r in words.orderBy(F.desc("n"), "word").limit(held_words).collect()}
-    ids = {word: i for i, word in enumerate(sorted(held, key=lambda w: (w != END, -held[w], w))[:pair_words])}
-    other = len(ids)
-    size = other + 1
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(size * size, np.int64)
+def ranges_for(tokens: int) -> int:
+    """A power of two, so that a range holds about ``RANGE_TOKENS`` of the tokens."""
+    return min(max(1 << (tokens // RANGE_TOKENS).bit_length(), LEAST_RANGES), MOST_RANGES)
+
+
+def slices_for(tokens: int, ranges: int) -> int:
+    """Parts of the texts that each range takes separately, once there are more tokens than the ranges should hold."""
+    return 1 + tokens // (2 * RANGE_TOKENS * ranges)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Texts in lower case, and a hash of id and text that finds a row again."""
+    return docs.select(F.xxhash64("doc_id", text_of("text")).alias("key"), lower_ascii(text_of("text")).alias("text"))
+
+
+def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
+    """Count words and pairs of all rows of ``docs``; null texts count as empty ones, which have an end only."""
+    words = store(docs.select(F.explode(words_of(text_of("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    whole = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
+    tokens, types = whole
+    known = words.orderBy(F.col("word") != END, F.desc("n"), "word").limit(vocabulary).toArrow()
+    ids = {word: i for i, word in enumerate(known["word"].to_pylist())}
+    counts = np.append(known["n"].to_numpy(), 0).astype(np.int64)
+    counts[-1] = tokens - counts.sum()
+    single = (counts + 0.5 * np.append(np.ones(len(ids)), types - len(ids) + 1)) / (tokens + 0.5 * (types + 1))
+
+    ranges = ranges_for(tokens)
+    slices = slices_for(tokens, ranges)
+    pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False)
+    added = "range int, keys binary, times binary"
+    if slices > 1:
+        pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, added)
+    pairs = store(pairs.groupBy("range").applyInPandas(add_up, added), "pair-counts")
+
+    def contexts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size, width = len(single), RELIABLE + 2
+        by_count, followers, covered = np.zeros(size * width, np.int64), np.zeros(size, np.int64), np.zeros(size)
         for batch in batches:
-            for one in batch["text"]:
-                line = _pair_ids(one, ids, other)
-                # A text begins after the end of another.
-                np.add.at(cells, np.concatenate(([ids.get(END, other)], line[:-1])) * size + line, 1)
-        used = np.flatnonzero(cells)
-        yield pd.DataFrame({"before": used // size, "word": used % size, "n": cells[used]})
-
-    path = f"{new_workspace(spark, 'word-pairs')}/table"
-    (docs.select(lower_ascii(text).alias("text")).mapInPandas(count, "before long, word long, n long")
-     .groupBy("before", "word").agg(F.sum("n").alias("n")).withColumn("part", F.col("before") % 8).write.partitionBy("part").parquet(path))
-    counted = spark.read.schema("before long, word long, n long, part long").parquet(path).select("before", "word", "n").toPandas()
-    pairs = np.zeros((size, size), np.int64)
-    pairs[counted["before"], counted["word"]] = counted["n"]
-    model = Model(words, held, ids, pairs, total["tokens"], total["types"])
-    single = 10 ** model.log_single([held[word] for word in ids])
-    model.pairs = np.log10(np.maximum(katz(pairs, np.append(single, max(1 - single.sum(), 1e-12))), 1e-300)).astype(np.float32)
-    return model
+            for keys, times in zip(batch["keys"], batch["times"]):
+                (before, word), seen = words_of_keys(keys_from_bytes(keys)), from_bytes(times, np.int64)
+                few = seen < width
+                by_count += np.bincount(before[few] * width + seen[few], minlength=size * width)
+                followers += np.bincount(before, minlength=size)
+                covered += np.bincount(before, single[word], minlength=size)
+        table = pd.DataFrame(by_count.reshape(size, width), columns=[f"n{r}" for r in range(width)])
+        yield table.assign(word=np.arange(size), followers=followers, covered=covered)[followers > 0]
+
+    sums = [f"n{r}" for r in range(RELIABLE + 2)] + ["followers", "covered"]
+    schema = ", ".join(f"{name} {'double' if name == 'covered' else 'long'}" for name in [*sums, "word"])
+    found = pairs.mapInPandas(contexts, schema).groupBy("word").agg(*[F.sum(name).alias(name) for name in sums]).toArrow()
+    table = np.zeros((len(single), len(sums)))
+    table[found["word"].to_numpy()] = np.column_stack([found[name].to_numpy() for name in sums])
+    weights = backoff_weights(counts, single, table[:, :RELIABLE + 2], table[:, -2], table[:, -1])
+    return Model(words, pairs, ranges, ids, tokens, types, single, *weights)
+
+
+def pair_scores(docs: DataFrame, model: Model, tokens: int) -> DataFrame:
+    """``key`` of each text and the mean log10 probability of its tokens, each after the one before it."""
+    slices = slices_for(tokens, model.ranges)
+    asked = pairs_in_ranges(keyed_texts(docs), model.ids, model.ranges, slices, by_text=True)
+    learnt = model.pairs.select("range", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "keys", "times")
+    log_pairs = Model(None, None, 0, {}, 0, 0, model.single, model.factor, model.total, model.backoff).log_pairs
+
+    def look_up(group: pd.DataFrame) -> pd.DataFrame:
+        table = group["texts"].isna()
+        keys, counts = np.zeros(1, np.uint32), np.zeros(1, np.int64)
+        for row in group[table].itertuples():
+            keys, counts = keys_from_bytes(row.keys), from_bytes(row.times, np.int64)
+        parts = [pd.DataFrame({"key": np.zeros(0, np.int64), "score": np.zeros(0), "tokens": np.zeros(0, np.int64)})]
+        for row in group[~table].itertuples():
+            pairs, times, owners = keys_from_bytes(row.keys), from_bytes(row.times, np.int64), from_bytes(row.owners, np.uint32)
+            at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+            each = log_pairs(*words_of_keys(pairs), np.where(keys[at] == pairs, counts[at], 0))
+            parts.append(pd.DataFrame({"key": np.frombuffer(row.texts, np.int64), "score": np.bincount(owners, each * times),
+                                       "tokens": np.bincount(owners, times).astype(np.int64)}))
+        return pd.concat(parts)
+
+    found = (asked.unionByName(learnt, allowMissingColumns=True).groupBy("range", "slice")
+             .applyInPandas(look_up, "key long, score float, tokens long"))
+    # Rows that repeat both id and text share a key, so their sums are divided by all their tokens.
+    return found.groupBy("key").agg((F.sum("score") / F.sum("tokens")).alias("mean"))
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -125,36 +260,35 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` adds up the words' own probabilities, ``score`` those of Katz's model. A null or empty text
     is its end alone. Rows may repeat; other columns are ignored, and an empty table gives an empty one.
     """
-    other = len(model.pair_words)
-    shared = docs.sparkSession.sparkContext.broadcast((model.held, model.pair_words, model.pairs))
-    rare = float(np.log10(max(1 - (10 ** model.log_single([model.held[w] for w in model.pair_words])).sum(), 1e-12)))
-    log_single, fields = model.log_single, ["n_tokens", "n_known", "base_score", "score", "rest"]
-    scale = model.tokens + 0.5 * (model.types + 1)
+    shared = docs.sparkSession.sparkContext.broadcast((model.ids, np.log10(model.single)))
+    rare, scale = float(np.log10(model.single[-1])), float(model.tokens + 0.5 * (model.types + 1))
+    fields = ["n_tokens", "n_known", "base_score", "rest"]
 
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rest array<string>")
+    @F.pandas_udf("n_tokens long, n_known long, base_score double, rest array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        held, ids, pairs = shared.value
+        ids, single = shared.value
         for texts in batches:
             rows = []
             for text in texts:
                 words = [*_WORDS(text), END]
-                counts = np.fromiter((held.get(word, 0) for word in words), np.float64, len(words))
-                line = np.fromiter((ids.get(word, other) for word in words), np.int64, len(words))
-                single = np.where(counts > 0, np.log10((counts + 0.5) / scale), 0.0)  # words not held follow from the join
-                chain = pairs[np.concatenate(([ids.get(END, other)], line[:-1])), line].sum(dtype=np.float64)
-                chain += (single - rare)[line == other].sum()
-                rows.append((len(words), int((counts > 0).sum()), single.sum(), chain, [w for w, c in zip(words, counts) if not c]))
+                line = word_ids(words, ids)
+                known = line < len(ids)
+                rows.append((len(words), int(known.sum()), single[line[known]].sum(), [words[i] for i in np.flatnonzero(~known)]))
             yield pd.DataFrame(rows, columns=fields)
 
-    parts = store(docs.select("doc_id", score(lower_ascii(text_of("text"))).alias("s"))
-                  .select(F.monotonically_increasing_id().alias("row"), "doc_id", *[f"s.{f}" for f in fields]), "scored")
-    rest = parts.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    value = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(scale))) * F.col("times")
-    found = (rest.join(model.words, "word", "left")
-             .select("row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"), value.alias("base_score"), value.alias("score")))
-    both = parts.drop("rest").withColumn("doc", F.struct("doc_id")).drop("doc_id").unionByName(found, allowMissingColumns=True)
-    return (both.groupBy("row").agg(F.max("doc").alias("doc"), *[F.sum(f).alias(f) for f in fields[:-1]])
-            .select("doc.doc_id", *fields[:-1]))
+    key = F.xxhash64("doc_id", text_of("text")).alias("key")
+    rows = store(docs.select("doc_id", key, score(lower_ascii(text_of("text"))).alias("s"))
+                 .select(F.monotonically_increasing_id().alias("row"), F.struct("doc_id", "key").alias("doc"), *[f"s.{f}" for f in fields]), "scored")
+    # Words outside the vocabulary follow from the table of all words; each has its share of their class.
+    single = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))
+    rest = (rows.select("row", F.explode("rest").alias("word")).join(model.words, "word", "left")
+            .select("row", F.when(F.col("n") > 0, 1).otherwise(0).alias("n_known"), single.alias("base_score"), (single - rare).alias("share")))
+    sums = (rows.drop("rest").unionByName(rest, allowMissingColumns=True).groupBy("row")
+            .agg(F.max("doc").alias("doc"), *[F.sum(f).alias(f) for f in [*fields[:-1], "share"]]))
+    tokens = rows.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    means = pair_scores(docs, model, tokens)
+    return (sums.withColumn("key", F.col("doc.key")).join(means, "key")
+            .select("doc.doc_id", *fields[:-1], (F.coalesce("share", F.lit(0.0)) + F.col("n_tokens") * F.col("mean")).alias("score")))
 
 
 def held_out() -> Column:

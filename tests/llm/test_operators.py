@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,15 +88,48 @@ def test_longest_rule_decides(spark):
         0: ("a.net/en/", "allow"), 1: ("net/", "block"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "block")}
 
 
-def test_katz_probabilities_add_up():
-    pairs = np.random.default_rng(1).poisson(0.7, (30, 30))
-    single = np.full(30, 1 / 30)
-    assert np.allclose(katz.katz(pairs, single).sum(axis=1), 1) and (katz.katz(pairs, single) > 0).all()
+def katz_by_hand(texts, model):
+    """log10 probabilities of texts from dictionaries of counts."""
+    lines = [["\n", *(text or "").lower().split(), "\n"] for text in texts]
+    ids = [[model.ids.get(word, len(model.ids)) for word in line] for line in lines]
+    return lines, Counter(pair for line in ids for pair in zip(line, line[1:])), ids
+
+
+def test_katz_probabilities_add_up_and_match_a_plain_computation(spark):
+    random = np.random.default_rng(1)
+    texts = [" ".join(f"w{min(i, 90)}" for i in random.geometric(0.05, 30)) for _ in range(60)]
+    model = katz.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary=60)
+    lines, pairs, _ = katz_by_hand(texts, model)
+    size = len(model.single)
+    seen = np.array([[pairs[v, w] for w in range(size)] for v in range(size)])
+    table = 10 ** model.log_pairs(*np.indices(seen.shape), seen)
+    assert np.allclose(table.sum(axis=1), 1) and (table > 0).all() and (model.factor[1:] < 1).any()
+
+    new = [*texts[:3], texts[0], "w1 w2 never-seen w3", None]
+    counts, scale = Counter(word for line in lines for word in line[1:]), model.tokens + 0.5 * (model.types + 1)
+    expected = []
+    for line, ids in zip(*katz_by_hand(new, model)[::2]):
+        share = [np.log10((counts[word] + 0.5) / scale / model.single[-1]) for word, i in zip(line[1:], ids[1:]) if i == size - 1]
+        expected.append(sum(np.log10(table[v, w]) for v, w in zip(ids, ids[1:])) + sum(share))
+    rows = [(0, new[0]), (1, new[1]), (2, new[2]), (0, new[3]), (4, new[4]), (None, new[5])]
+    got = katz.scores(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert np.allclose(sorted(r.score for r in got), sorted(expected), rtol=1e-5)
+    assert {r.doc_id: r.n_tokens - r.n_known for r in got} == {0: 0, 1: 0, 2: 0, 4: 1, None: 0}
+
+
+def test_slices_do_not_change_scores(docs, monkeypatch):
+    whole = katz.scores(docs, katz.train(docs, vocabulary=9)).collect()
+    monkeypatch.setattr(katz, "slices_for", lambda tokens, ranges: 3)
+    sliced = katz.scores(docs, katz.train(docs, vocabulary=9)).collect()
+    assert np.allclose(sorted(r.score for r in whole), sorted(r.score for r in sliced))
 
 
 def test_scores_of_odd_texts(docs):
-    got = katz.scores(docs, katz.train(docs, pair_words=5, held_words=8)).collect()
+    got = katz.scores(docs, katz.train(docs, vocabulary=8)).collect()
     assert len(got) == docs.count() and all(r.n_known == r.n_tokens and r.score < 0 for r in got)
+    nothing = katz.train(docs.limit(0))
+    assert all(r.n_known == 0 and r.score <= 0 for r in katz.scores(docs, nothing).collect())
+    assert katz.scores(docs.limit(0), nothing).count() == 0
 
 
 def test_misspelt_terms_and_quotations():
