@@ -10,6 +10,8 @@ from emporium.session import new_workspace
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Rows that go to a Python worker at a time, where the session doesn't say; texts are long, so Spark's 10,000 take much memory.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,6 +34,8 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
     The result no longer depends on the plan that made it, and any executor can read it.
     """
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_ROWS)
     path = f"{new_workspace(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
