@@ -2,29 +2,32 @@
 
 Words and pairs of words are counted over all training texts. Counts of pairs are discounted by Good and Turing's
 estimate; what that frees goes to the words never seen after a context, by their own frequency, with a backoff
-weight that makes each context's probabilities add up to exactly one. Words outside a vocabulary of bounded size
-form one class in pairs; each of them gets its own share of the class, from the table of all words.
+weight that makes each context's probabilities add up to exactly one.
 
-The pairs grow with the corpus, so they are never held whole. A pair is a 32-bit key, and the keys are dealt into
-ranges. Workers count the pairs of a block of texts before they send them to their ranges, both to learn and to
-score: there the pairs of the texts meet the learnt counts, and only sums per text come back.
+Every word has pairs of its own. The most frequent words have small ids, and what they need for probabilities fits
+every worker; all others are known by a hash, and what they need stays in a table that is joined. Since no single
+one of those is frequent, such a join has no hot keys.
+
+The pairs grow with the corpus, so they are never held whole. They are dealt into ranges of their keys. Workers count
+the pairs of a block of texts before they send them to their ranges, both to learn and to score: there the pairs of
+the texts meet the learnt counts, and only sums per text and what rarer words still lack come back.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.common import WORD, lower_ascii, read_documents, store, text_of
 
-#: Words with an id of their own in pairs; with the class of all others they fill 16 bits.
+#: Words with a small id; with a mark for all others they fill 16 bits.
 VOCABULARY = 65_535
 #: Counts above this are not discounted.
 RELIABLE = 5
@@ -33,13 +36,15 @@ RESERVE = 0.5
 #: Tokens that a worker counts at a time, and those that one range of keys should hold.
 BLOCK_TOKENS, RANGE_TOKENS = 1_000_000, 4_000_000
 LEAST_RANGES, MOST_RANGES = 32, 4096
-#: An odd factor spreads keys evenly over the 32-bit numbers; the other one undoes it.
+#: An odd factor spreads keys evenly over the 32-bit numbers; the second undoes it, and the third is for 64 bits.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
+SPREAD_LONG = np.uint64(0x9E3779B97F4A7C15)
 #: The end of a text; words never hold a line feed.
 END = "\n"
 _WORDS = re.compile(WORD).findall
-_BLOCKS = "range int, slice int, keys binary, times binary, owners binary, texts binary"
+_COUNTS = "range int, keys binary, before binary, word binary, times binary"
+_BLOCKS = f"{_COUNTS}, slice int, owners binary, texts binary"
 
 
 def words_of(text: Column) -> Column:
@@ -85,38 +90,82 @@ def words_of_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (both >> np.uint32(16)).astype(np.int64), (both & np.uint32(0xFFFF)).astype(np.int64)
 
 
-def word_ids(words: list[str], ids: dict[str, int]) -> np.ndarray:
-    """Ids of words; all that have none share the next free one."""
-    return np.fromiter(map(ids.get, words, repeat(len(ids))), np.uint32, len(words))
+class Codes(dict):
+    """Ids of the frequent words, and a negative hash for every other word."""
+
+    def __missing__(self, word: str) -> int:
+        return (xxhash.xxh64_intdigest(word.encode(), 42) | 1 << 63) - (1 << 64)
+
+
+def code_of(word: Column) -> Column:
+    """The same hash as in ``Codes``."""
+    return F.xxhash64(word).bitwiseOR(F.lit(-1 << 63))
+
+
+def codes_to_bytes(codes: np.ndarray) -> bytes:
+    """Two bytes a word, and after them the hashes of those without an id."""
+    return np.where(codes < 0, VOCABULARY, codes).astype(np.uint16).tobytes() + codes[codes < 0].tobytes()
+
+
+def codes_from_bytes(data: bytes, count: int) -> np.ndarray:
+    codes = np.frombuffer(data[:2 * count], np.uint16).astype(np.int64)
+    codes[codes == VOCABULARY] = np.frombuffer(data[2 * count:], np.int64)
+    return codes
+
+
+def mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit keys of pairs."""
+    key = before.astype(np.uint64) * SPREAD_LONG
+    key = (key ^ key >> np.uint64(29) ^ word.astype(np.uint64)) * SPREAD_LONG
+    return (key ^ key >> np.uint64(32)) * SPREAD_LONG
 
 
 def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices: int, by_text: bool) -> DataFrame:
-    """Counted pairs of ``texts`` (``key``, ``text``) a block and range of keys, for each text or for all of a block."""
+    """Counted pairs of ``texts`` (``key``, ``text``) a block and range of keys, for each text or for all of a block.
+
+    Pairs of two frequent words are packed into ``keys``; those with another word are in rows of their own, which
+    have ``before`` and ``word`` instead.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(ids)
-    starts = np.arange(1, ranges, dtype=np.uint64) * ((1 << 32) // ranges)
+    starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 32) // ranges)
 
     def deal(keys: list[int], lines: list[np.ndarray]) -> pd.DataFrame:
-        owners = np.repeat(np.arange(len(lines), dtype=np.uint64) * by_text, [len(line) for line in lines])
-        each, times = np.unique(np.concatenate(lines).astype(np.uint64) << np.uint64(32) | owners, return_counts=True)
-        pairs, owners = (each >> np.uint64(32)).astype(np.uint32), each.astype(np.uint32)
-        cuts, keys = [0, *np.searchsorted(pairs, starts.astype(np.uint32)), len(pairs)], np.array(keys, np.int64)
-        rows = []
-        for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                present, owner = np.unique(owners[a:b], return_inverse=True)
-                rows.append((number, int(keys[0] % slices), keys_to_bytes(pairs[a:b]), to_bytes(times[a:b].astype(np.int64)),
-                             to_bytes(owner.astype(np.uint32)), keys[present].tobytes()))
-        return pd.DataFrame(rows, columns=["range", "slice", "keys", "times", "owners", "texts"])
+        owners = np.repeat(np.arange(len(lines), dtype=np.uint64) * by_text, [len(line) - 1 for line in lines])
+        before, word = np.concatenate([line[:-1] for line in lines]), np.concatenate([line[1:] for line in lines])
+        keys, rows = np.array(keys, np.int64), []
+
+        def add(cuts: list[int], owners: np.ndarray, times: np.ndarray, pairs: Callable[[slice], tuple]) -> None:
+            for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    present, owner = np.unique(owners[a:b], return_inverse=True)
+                    rows.append((number, *pairs(slice(a, b)), to_bytes(times[a:b].astype(np.int64)), int(keys[0] % slices),
+                                 to_bytes(owner.astype(np.uint32)), keys[present].tobytes()))
+
+        frequent = (before >= 0) & (word >= 0)
+        packed = (before[frequent] << 16 | word[frequent]).astype(np.uint32) * np.uint32(SPREAD)
+        each, times = np.unique(packed.astype(np.uint64) << np.uint64(32) | owners[frequent], return_counts=True)
+        packed = (each >> np.uint64(32)).astype(np.uint32)
+        add([0, *np.searchsorted(packed, starts.astype(np.uint32)), len(packed)], each.astype(np.uint32), times,
+            lambda part: (keys_to_bytes(packed[part]), None, None))
+
+        before, word, owners = before[~frequent], word[~frequent], owners[~frequent].astype(np.uint32)
+        key = mixed(before, word)
+        order = np.lexsort((owners, key))
+        key, before, word, owners = key[order], before[order], word[order], owners[order]
+        first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (owners[1:] != owners[:-1]))[:len(key)])
+        times, key, before, word = np.diff(first, append=len(key)), key[first], before[first], word[first]
+        add([0, *np.searchsorted(key, starts << np.uint64(32)), len(key)], owners[first], times,
+            lambda part: (None, codes_to_bytes(before[part]), codes_to_bytes(word[part])))
+        return pd.DataFrame(rows, columns=["range", "keys", "before", "word", "times", "slice", "owners", "texts"])
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, keys, lines, size = shared.value, [], [], 0
-        end = ids.get(END, len(ids))
+        codes, keys, lines, size = Codes(shared.value), [], [], 0
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                line = word_ids([END, *_WORDS(text), END], ids)  # a text begins after the end of another
-                lines.append((line[:-1] << np.uint32(16) | line[1:]) * np.uint32(SPREAD))
+                words = [END, *_WORDS(text), END]  # a text begins after the end of another
+                lines.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
                 keys.append(key)
-                size += len(line)
+                size += len(words)
                 if size >= BLOCK_TOKENS:
                     yield deal(keys, lines)
                     keys, lines, size = [], [], 0
@@ -126,49 +175,67 @@ def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices:
     return texts.mapInPandas(count, _BLOCKS)
 
 
+def unpacked(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, second words and counts of a row of pairs that are not packed."""
+    times = from_bytes(row.times, np.int64)
+    return codes_from_bytes(row.before, len(times)), codes_from_bytes(row.word, len(times)), times
+
+
 def add_up(group: pd.DataFrame) -> pd.DataFrame:
-    """One row of all pairs in the rows of a range."""
-    keys = np.concatenate([keys_from_bytes(data) for data in group["keys"]])
-    times = np.concatenate([from_bytes(data, np.int64) for data in group["times"]])
-    order = np.argsort(keys, kind="stable")
-    keys, times = keys[order], times[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return pd.DataFrame({"range": group["range"].iloc[:1], "keys": [keys_to_bytes(keys[first])], "times": [to_bytes(np.add.reduceat(times, first))]})
+    """One row of all packed pairs in the rows of a range, and one of all others."""
+    packed, number, rows = group["keys"].notna(), group["range"].iloc[0], []
+    if packed.any():
+        keys = np.concatenate([keys_from_bytes(data) for data in group["keys"][packed]])
+        times = np.concatenate([from_bytes(data, np.int64) for data in group["times"][packed]])
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], times[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        rows.append((number, keys_to_bytes(keys[first]), None, None, to_bytes(np.add.reduceat(times, first))))
+    if not packed.all():
+        before, word, times = map(np.concatenate, zip(*map(unpacked, group[~packed].itertuples())))
+        keys = mixed(before, word)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        rows.append((number, None, codes_to_bytes(before[order[first]]), codes_to_bytes(word[order[first]]),
+                     to_bytes(np.add.reduceat(times[order], first))))
+    return pd.DataFrame(rows, columns=["range", "keys", "before", "word", "times"])
 
 
 @dataclass
-class Model:
-    """Tables of words and pairs, and what the words of the vocabulary need for their probabilities, by id."""
+class Weights:
+    """What the frequent words need for their probabilities, by id, and the discounts of all pairs."""
 
-    words: DataFrame
-    pairs: DataFrame
-    ranges: int
-    ids: dict[str, int]
-    tokens: int
-    types: int
     single: np.ndarray
     factor: np.ndarray
     total: np.ndarray
     backoff: np.ndarray
 
+    def kept(self, seen: np.ndarray) -> np.ndarray:
+        """Discounted counts."""
+        return np.where(seen > RELIABLE, seen, seen * self.factor[np.minimum(seen, RELIABLE)])
+
     def log_pairs(self, before: np.ndarray, word: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """log10 probability of each word after another, for pairs that training saw ``seen`` times."""
-        kept = np.where(seen > RELIABLE, seen, seen * self.factor[np.minimum(seen, RELIABLE)])
-        return np.log10(np.where(seen > 0, kept / self.total[before], self.backoff[before] * self.single[word]))
+        return np.log10(np.where(seen > 0, self.kept(seen) / self.total[before], self.backoff[before] * self.single[word]))
 
 
-def backoff_weights(counts: np.ndarray, single: np.ndarray, by_count: np.ndarray, followers: np.ndarray,
-                    covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Discounts, and the total and backoff weight of each context.
+@dataclass
+class Model:
+    """Counted pairs, the weights of frequent words, and a table (``code``, ``n``, ``backoff``) of all other words."""
 
-    ``by_count[v, r]`` of the words after context v were seen r times there, up to ``RELIABLE`` + 1; ``followers``
-    counts all words seen after it, and ``covered`` adds up their own probabilities.
-    """
-    factor = discounts(by_count.sum(axis=0))
-    freed = by_count[:, :RELIABLE + 1] @ (np.arange(RELIABLE + 1) * (1 - factor))
-    some_unseen = followers < len(single)
-    total = np.where(some_unseen, counts + RESERVE, counts - freed)
-    return factor, total, np.where(some_unseen, (freed + RESERVE) / total / np.maximum(1 - covered, single.min()), 0.0)
+    pairs: DataFrame
+    others: DataFrame
+    ranges: int
+    ids: dict[str, int]
+    tokens: int
+    types: int
+    weights: Weights
+
+    @property
+    def scale(self) -> float:
+        """What a word's count and one half are divided by; all words never seen count as one."""
+        return float(self.tokens + 0.5 * (self.types + 1))
 
 
 def ranges_for(tokens: int) -> int:
@@ -187,71 +254,128 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
-    """Count words and pairs of all rows of ``docs``; null texts count as empty ones, which have an end only."""
+    """Count words and pairs of all rows of ``docs``; null texts count as empty ones, which have an end only.
+
+    ``vocabulary`` is the number of words with a small id; probabilities do not depend on it.
+    """
     words = store(docs.select(F.explode(words_of(text_of("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    whole = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    tokens, types = whole
-    known = words.orderBy(F.col("word") != END, F.desc("n"), "word").limit(vocabulary).toArrow()
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
+    known = words.orderBy(F.col("word") != END, F.desc("n"), "word").limit(max(vocabulary, 1)).toArrow()  # the end always has an id
     ids = {word: i for i, word in enumerate(known["word"].to_pylist())}
-    counts = np.append(known["n"].to_numpy(), 0).astype(np.int64)
-    counts[-1] = tokens - counts.sum()
-    single = (counts + 0.5 * np.append(np.ones(len(ids)), types - len(ids) + 1)) / (tokens + 0.5 * (types + 1))
+    counts, scale = known["n"].to_numpy().astype(np.int64), tokens + 0.5 * (types + 1)
+    single = (counts + 0.5) / scale
+    rest = F.col("word") != END
+    if len(ids) > 1:  # those that come after the last one with an id
+        last, least = known["word"][-1].as_py(), int(counts[-1])
+        rest &= (F.col("n") < least) | (F.col("n") == least) & (F.col("word") > last)
+    others = words.where(rest).select(code_of(F.col("word")).alias("code"), "n")
 
     ranges = ranges_for(tokens)
     slices = slices_for(tokens, ranges)
     pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False)
-    added = "range int, keys binary, times binary"
     if slices > 1:
-        pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, added)
-    pairs = store(pairs.groupBy("range").applyInPandas(add_up, added), "pair-counts")
+        pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, _COUNTS)
+    pairs = store(pairs.groupBy("range").applyInPandas(add_up, _COUNTS), "pair-counts")
+
+    def counts_of_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of = np.zeros(RELIABLE + 2, np.int64)
+        for batch in batches:
+            for times in batch["times"]:
+                seen = from_bytes(times, np.int64)
+                of += np.bincount(seen[seen < len(of)], minlength=len(of))
+        yield pd.DataFrame({"r": np.arange(len(of)), "n": of})
+
+    of = np.zeros(RELIABLE + 2)
+    for row in pairs.select("times").mapInPandas(counts_of_counts, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
+        of[row.r] = row.n
+    factor = discounts(of)
 
-    def contexts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size, width = len(single), RELIABLE + 2
-        by_count, followers, covered = np.zeros(size * width, np.int64), np.zeros(size, np.int64), np.zeros(size)
+    def freed_by(seen: np.ndarray) -> np.ndarray:
+        return np.where(seen > RELIABLE, 0, seen * (1 - factor[np.minimum(seen, RELIABLE)]))
+
+    def among_frequent(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        freed, covered = np.zeros(len(single)), np.zeros(len(single))
         for batch in batches:
             for keys, times in zip(batch["keys"], batch["times"]):
-                (before, word), seen = words_of_keys(keys_from_bytes(keys)), from_bytes(times, np.int64)
-                few = seen < width
-                by_count += np.bincount(before[few] * width + seen[few], minlength=size * width)
-                followers += np.bincount(before, minlength=size)
-                covered += np.bincount(before, single[word], minlength=size)
-        table = pd.DataFrame(by_count.reshape(size, width), columns=[f"n{r}" for r in range(width)])
-        yield table.assign(word=np.arange(size), followers=followers, covered=covered)[followers > 0]
-
-    sums = [f"n{r}" for r in range(RELIABLE + 2)] + ["followers", "covered"]
-    schema = ", ".join(f"{name} {'double' if name == 'covered' else 'long'}" for name in [*sums, "word"])
-    found = pairs.mapInPandas(contexts, schema).groupBy("word").agg(*[F.sum(name).alias(name) for name in sums]).toArrow()
-    table = np.zeros((len(single), len(sums)))
-    table[found["word"].to_numpy()] = np.column_stack([found[name].to_numpy() for name in sums])
-    weights = backoff_weights(counts, single, table[:, :RELIABLE + 2], table[:, -2], table[:, -1])
-    return Model(words, pairs, ranges, ids, tokens, types, single, *weights)
-
-
-def pair_scores(docs: DataFrame, model: Model, tokens: int) -> DataFrame:
-    """``key`` of each text and the mean log10 probability of its tokens, each after the one before it."""
-    slices = slices_for(tokens, model.ranges)
+                before, word = words_of_keys(keys_from_bytes(keys))
+                freed += np.bincount(before, freed_by(from_bytes(times, np.int64)), minlength=len(single))
+                covered += np.bincount(before, single[word], minlength=len(single))
+        yield pd.DataFrame({"before": np.arange(len(single)), "freed": freed, "covered": covered})[covered > 0]
+
+    def with_others(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                before, word, seen = unpacked(row)
+                covered = np.zeros(len(word))
+                covered[word >= 0] = single[word[word >= 0]]
+                yield pd.DataFrame({"before": before, "code": word, "freed": freed_by(seen), "covered": covered})
+
+    sums = [F.sum("freed").alias("freed"), F.sum("covered").alias("covered")]
+    rows = pairs.where("keys is null").mapInPandas(with_others, "before long, code long, freed double, covered double")
+    after = rows.where("code < 0").join(others, "code").select("before", "freed", ((F.col("n") + 0.5) / F.lit(scale)).alias("covered"))
+    contexts = store(pairs.where("keys is not null").mapInPandas(among_frequent, "before long, freed double, covered double")
+                     .union(rows.where("code >= 0").drop("code")).union(after).groupBy("before").agg(*sums), "contexts")
+    found = contexts.where("before >= 0").toArrow()
+    freed, covered = np.zeros(len(single)), np.zeros(len(single))
+    freed[found["before"].to_numpy()], covered[found["before"].to_numpy()] = found["freed"].to_numpy(), found["covered"].to_numpy()
+    # Words never seen at all follow no context, so something is always left to back off to.
+    total, unseen = counts + RESERVE, 0.5 / scale
+    weights = Weights(single, factor, total, (freed + RESERVE) / total / np.maximum(1 - covered, unseen))
+    backoff = (F.col("freed") + RESERVE) / (F.col("n") + RESERVE) / F.greatest(1 - F.col("covered"), F.lit(unseen))
+    others = store(others.join(contexts.withColumnRenamed("before", "code"), "code").select("code", "n", backoff.alias("backoff")), "other-words")
+    return Model(pairs, others, ranges, ids, tokens, types, weights)
+
+
+def pair_scores(docs: DataFrame, model: Model, slices: int) -> DataFrame:
+    """Sums of each text (``key``) over its pairs, and rows with the ``code`` of a word whose weights they still lack.
+
+    There ``role`` says what for: the first word of a pair that training saw (1) or did not (2), or the second word
+    of one that it did not see (3).
+    """
     asked = pairs_in_ranges(keyed_texts(docs), model.ids, model.ranges, slices, by_text=True)
-    learnt = model.pairs.select("range", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "keys", "times")
-    log_pairs = Model(None, None, 0, {}, 0, 0, model.single, model.factor, model.total, model.backoff).log_pairs
+    learnt = model.pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    weights = model.weights
+
+    def counted(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+        return np.where(keys[at] == pairs, counts[at], 0)
 
     def look_up(group: pd.DataFrame) -> pd.DataFrame:
-        table = group["texts"].isna()
-        keys, counts = np.zeros(1, np.uint32), np.zeros(1, np.int64)
+        table, log_single = group["texts"].isna(), np.log10(weights.single)
+        packed = keys, counts = np.zeros(1, np.uint32), np.zeros(1, np.int64)
+        others = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         for row in group[table].itertuples():
-            keys, counts = keys_from_bytes(row.keys), from_bytes(row.times, np.int64)
-        parts = [pd.DataFrame({"key": np.zeros(0, np.int64), "score": np.zeros(0), "tokens": np.zeros(0, np.int64)})]
+            if row.keys is not None:
+                packed = keys_from_bytes(row.keys), from_bytes(row.times, np.int64)
+            else:
+                before, word, counts = unpacked(row)
+                others = mixed(before, word), counts
+        parts = [pd.DataFrame({"key": np.zeros(0, np.int64), "code": np.zeros(0, np.int64), "role": np.zeros(0, np.int32), "tokens": np.zeros(0, np.int64),
+                               "known": np.zeros(0, np.int64), "base": np.zeros(0), "score": np.zeros(0)})]
         for row in group[~table].itertuples():
-            pairs, times, owners = keys_from_bytes(row.keys), from_bytes(row.times, np.int64), from_bytes(row.owners, np.uint32)
-            at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-            each = log_pairs(*words_of_keys(pairs), np.where(keys[at] == pairs, counts[at], 0))
-            parts.append(pd.DataFrame({"key": np.frombuffer(row.texts, np.int64), "score": np.bincount(owners, each * times),
-                                       "tokens": np.bincount(owners, times).astype(np.int64)}))
+            texts, owners = np.frombuffer(row.texts, np.int64), from_bytes(row.owners, np.uint32)
+            if row.keys is not None:
+                pairs, times = keys_from_bytes(row.keys), from_bytes(row.times, np.int64)
+                before, word = words_of_keys(pairs)
+                each, base, known = weights.log_pairs(before, word, counted(*packed, pairs)), log_single[before], times
+            else:
+                before, word, times = unpacked(row)
+                seen = counted(*others, mixed(before, word))
+                each, base, known = np.log10(np.where(seen > 0, weights.kept(seen), 1)), np.zeros(len(seen)), times * (before >= 0)
+                a, b = before >= 0, (seen == 0) & (word >= 0)
+                each[a] += np.log10(np.where(seen[a] > 0, 1 / weights.total[before[a]], weights.backoff[before[a]]))
+                each[b] += log_single[word[b]]
+                base[a] = log_single[before[a]]
+                for lacking, code, role in ((~a, before, np.where(seen > 0, 1, 2)), ((seen == 0) & (word < 0), word, np.full(len(seen), 3))):
+                    parts.append(pd.DataFrame({"key": texts[owners[lacking]], "code": code[lacking], "role": role[lacking], "tokens": times[lacking],
+                                               "known": 0, "base": 0.0, "score": 0.0}))
+            tokens, known, base, score = (np.bincount(owners, x, minlength=len(texts)) for x in (times, known, base * times, each * times))
+            parts.append(pd.DataFrame({"key": texts, "code": 0, "role": 0, "tokens": tokens.astype(np.int64), "known": known.astype(np.int64),
+                                       "base": base, "score": score}))
         return pd.concat(parts)
 
-    found = (asked.unionByName(learnt, allowMissingColumns=True).groupBy("range", "slice")
-             .applyInPandas(look_up, "key long, score float, tokens long"))
-    # Rows that repeat both id and text share a key, so their sums are divided by all their tokens.
-    return found.groupBy("key").agg((F.sum("score") / F.sum("tokens")).alias("mean"))
+    return (asked.unionByName(learnt, allowMissingColumns=True).groupBy("range", "slice")
+            .applyInPandas(look_up, "key long, code long, role int, tokens long, known long, base double, score double"))
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -260,35 +384,23 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` adds up the words' own probabilities, ``score`` those of Katz's model. A null or empty text
     is its end alone. Rows may repeat; other columns are ignored, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.ids, np.log10(model.single)))
-    rare, scale = float(np.log10(model.single[-1])), float(model.tokens + 0.5 * (model.types + 1))
-    fields = ["n_tokens", "n_known", "base_score", "rest"]
-
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, rest array<string>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, single = shared.value
-        for texts in batches:
-            rows = []
-            for text in texts:
-                words = [*_WORDS(text), END]
-                line = word_ids(words, ids)
-                known = line < len(ids)
-                rows.append((len(words), int(known.sum()), single[line[known]].sum(), [words[i] for i in np.flatnonzero(~known)]))
-            yield pd.DataFrame(rows, columns=fields)
-
-    key = F.xxhash64("doc_id", text_of("text")).alias("key")
-    rows = store(docs.select("doc_id", key, score(lower_ascii(text_of("text"))).alias("s"))
-                 .select(F.monotonically_increasing_id().alias("row"), F.struct("doc_id", "key").alias("doc"), *[f"s.{f}" for f in fields]), "scored")
-    # Words outside the vocabulary follow from the table of all words; each has its share of their class.
-    single = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))
-    rest = (rows.select("row", F.explode("rest").alias("word")).join(model.words, "word", "left")
-            .select("row", F.when(F.col("n") > 0, 1).otherwise(0).alias("n_known"), single.alias("base_score"), (single - rare).alias("share")))
-    sums = (rows.drop("rest").unionByName(rest, allowMissingColumns=True).groupBy("row")
-            .agg(F.max("doc").alias("doc"), *[F.sum(f).alias(f) for f in [*fields[:-1], "share"]]))
-    tokens = rows.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    means = pair_scores(docs, model, tokens)
-    return (sums.withColumn("key", F.col("doc.key")).join(means, "key")
-            .select("doc.doc_id", *fields[:-1], (F.coalesce("share", F.lit(0.0)) + F.col("n_tokens") * F.col("mean")).alias("score")))
+    # The number of slices follows from the size of the texts, at about six bytes a token.
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_of("text"))), F.lit(0))).first()[0]
+    found = store(pair_scores(docs, model, slices_for(size // 6, model.ranges)), "pair-scores")
+    # Each word of a text is the first of one pair, so its own probability is added there.
+    n, times, role = F.coalesce("n", F.lit(0)), F.col("tokens"), F.col("role")
+    single = F.log10((n + 0.5) / F.lit(model.scale))
+    score = F.when(role == 1, -F.log10(n + RESERVE)).when(role == 2, F.log10(F.coalesce("backoff", F.lit(1.0)))).otherwise(single)
+    lacking = (found.where("role > 0").join(model.others, "code", "left")
+               .select("key", F.lit(0).cast("long").alias("tokens"), F.when((role < 3) & (n > 0), times).otherwise(0).alias("known"),
+                       F.when(role < 3, times * single).otherwise(0.0).alias("base"), (times * score).alias("score")))
+    sums = (found.where("role = 0").select("key", "tokens", "known", "base", "score").unionByName(lacking)
+            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")]))
+    # Rows that repeat both id and text share a key and its sums.
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text_of("text")).alias("key")).groupBy("key").agg(F.any_value("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    each = [(F.col(c) / F.col("copies")).cast(kind).alias(name) for c, kind, name in
+            (("tokens", "long", "n_tokens"), ("known", "long", "n_known"), ("base", "double", "base_score"), ("score", "double", "score"))]
+    return rows.join(sums, "key").select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"), *each)
 
 
 def held_out() -> Column:

@@ -88,33 +88,43 @@ def test_longest_rule_decides(spark):
         0: ("a.net/en/", "allow"), 1: ("net/", "block"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "block")}
 
 
-def katz_by_hand(texts, model):
-    """log10 probabilities of texts from dictionaries of counts."""
-    lines = [["\n", *(text or "").lower().split(), "\n"] for text in texts]
-    ids = [[model.ids.get(word, len(model.ids)) for word in line] for line in lines]
-    return lines, Counter(pair for line in ids for pair in zip(line, line[1:])), ids
-
-
-def test_katz_probabilities_add_up_and_match_a_plain_computation(spark):
+def katz_by_hand(texts):
+    """log10 probability of a word after another, from dictionaries of counts, and all words."""
+    lines = [["\n", *text.lower().split(), "\n"] for text in texts]
+    counts = Counter(word for line in lines for word in line[1:])
+    pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
+    factor = katz.discounts(np.bincount([n for n in pairs.values() if n <= katz.RELIABLE + 1], minlength=katz.RELIABLE + 2))
+    kept = {pair: n * (factor[n] if n <= katz.RELIABLE else 1) for pair, n in pairs.items()}
+    single = lambda word: (counts[word] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+
+    def log_pair(before, word):
+        total = counts[before] + katz.RESERVE
+        if (before, word) in kept:
+            return np.log10(kept[before, word] / total)
+        after = [w for w in counts if (before, w) in kept]
+        return np.log10((total - sum(kept[before, w] for w in after)) / total / (1 - sum(map(single, after))) * single(word))
+
+    assert (factor[1:] < 1).any()
+    return log_pair, list(counts)
+
+
+@pytest.mark.parametrize("vocabulary", [1, 12, 1000])
+def test_katz_probabilities_add_up_and_match_a_plain_computation(spark, vocabulary):
     random = np.random.default_rng(1)
     texts = [" ".join(f"w{min(i, 90)}" for i in random.geometric(0.05, 30)) for _ in range(60)]
-    model = katz.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary=60)
-    lines, pairs, _ = katz_by_hand(texts, model)
-    size = len(model.single)
-    seen = np.array([[pairs[v, w] for w in range(size)] for v in range(size)])
-    table = 10 ** model.log_pairs(*np.indices(seen.shape), seen)
-    assert np.allclose(table.sum(axis=1), 1) and (table > 0).all() and (model.factor[1:] < 1).any()
-
-    new = [*texts[:3], texts[0], "w1 w2 never-seen w3", None]
-    counts, scale = Counter(word for line in lines for word in line[1:]), model.tokens + 0.5 * (model.types + 1)
-    expected = []
-    for line, ids in zip(*katz_by_hand(new, model)[::2]):
-        share = [np.log10((counts[word] + 0.5) / scale / model.single[-1]) for word, i in zip(line[1:], ids[1:]) if i == size - 1]
-        expected.append(sum(np.log10(table[v, w]) for v, w in zip(ids, ids[1:])) + sum(share))
-    rows = [(0, new[0]), (1, new[1]), (2, new[2]), (0, new[3]), (4, new[4]), (None, new[5])]
+    model = katz.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary=vocabulary)
+    log_pair, words = katz_by_hand(texts)
+    for before in words:
+        assert np.isclose(sum(10 ** log_pair(before, word) for word in [*words, "never-seen"]), 1)
+
+    new = [*texts[:3], texts[0], "w1 w2 never-seen w3 w70 w1 w69 w70 é😀", None, texts[1]]
+    lines = [["\n", *(text or "").split(), "\n"] for text in new]
+    expected = [sum(log_pair(*pair) for pair in zip(line, line[1:])) for line in lines]
+    rows = list(zip([0, 1, 2, 0, 4, None, 1], new))
     got = katz.scores(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert np.allclose(sorted(r.score for r in got), sorted(expected), rtol=1e-5)
-    assert {r.doc_id: r.n_tokens - r.n_known for r in got} == {0: 0, 1: 0, 2: 0, 4: 1, None: 0}
+    assert {r.doc_id: r.n_tokens - r.n_known for r in got} == {0: 0, 1: 0, 2: 0, 4: len(set(new[4].split()) - set(words)), None: 0}
+    assert sorted(r.n_tokens for r in got) == sorted(len(line) - 1 for line in lines)
 
 
 def test_slices_do_not_change_scores(docs, monkeypatch):
