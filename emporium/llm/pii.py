@@ -3,8 +3,8 @@
 Patterns find addresses, IP numbers, card and telephone numbers in their usual spelling. The random field reads
 the shapes of words (letters, digits, signs) and their neighbours, and finds such data where the spelling is off:
 "name (at) host . com", a number without its plus. It is trained on a small table of labelled sentences and
-decoded by Viterbi for many stretches of text at once. Only words near a digit, an at sign or its like can be
-part of personal data; between such stretches every label is known to be "other", so nothing is decoded there.
+decoded by Viterbi for many stretches of text at once. All such data holds a digit, an at sign or the word "at", so
+only what lies near one of them, or near the word "dot", is decoded; between such stretches every label is "other".
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 #: Around these a stretch of text is read by the random field, with so many tokens on either side.
-SIGNAL = re.compile(r"[0-9]{3}|@|[(\[{] ?at ?[)\]}]", re.IGNORECASE)
+SIGNAL = re.compile(r"[0-9]+|@|\b(?:at|dot)\b", re.IGNORECASE)
 MARGIN, LONGEST = 4, 96
 FEATURES = 1 << 12
 
@@ -66,7 +66,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _shape(token: str) -> str:
     if token.isdigit():
-        return f"d{min(len(token), 5)}"
+        return f"{'0' * token.startswith('0')}d{min(len(token), 5)}"
     if token.isalpha():
         low = token.lower()
         return low if low in ("at", "dot", "com", "org", "net", "tel", "phone", "call", "card", "mail", "email", "ip") else "X" if token[0].isupper() else "x"
@@ -186,9 +186,10 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
     begin = end = None
     for signal in SIGNAL.finditer(text):
         start, stop = max(0, signal.start() - 12 * MARGIN), min(len(text), signal.end() + 12 * MARGIN)
-        while start > 0 and not text[start].isspace():
+        first, last = max(0, start - 12 * MARGIN), min(len(text), stop + 12 * MARGIN)  # some texts have no spaces
+        while start > first and not text[start].isspace():
             start -= 1
-        while stop < len(text) and not text[stop].isspace():
+        while stop < last and not text[stop].isspace():
             stop += 1
         if end is not None and start <= end and stop - begin <= 12 * LONGEST:
             end = stop
@@ -256,6 +257,7 @@ LABELLED: list[tuple[str, list[tuple[str, str]]]] = [
     ("Reach joe [at] example dot com any time", [("email", "joe [at] example dot com")]),
     ("mail max_m @ example.org please", [("email", "max_m @ example.org")]),
     ("my email is kim at example dot org thanks", [("email", "kim at example dot org")]),
+    ("lea at example dot com is where to write", [("email", "lea at example dot com")]),
     ("The server 10.20.30.40 is down", [("ip", "10.20.30.40")]),
     ("from 192.168.1.77 to the gate", [("ip", "192.168.1.77")]),
     ("the host 172 . 16 . 254 . 1 replied", [("ip", "172 . 16 . 254 . 1")]),
@@ -263,6 +265,9 @@ LABELLED: list[tuple[str, list[tuple[str, str]]]] = [
     ("call (269) 555-3296 at noon", [("phone", "(269) 555-3296")]),
     ("her number 269-555-0147 is new", [("phone", "269-555-0147")]),
     ("Tel 0049 30 5550123 is busy", [("phone", "0049 30 5550123")]),
+    ("joignez-moi au 01 23 45 67 89 demain", [("phone", "01 23 45 67 89")]),
+    ("Son numéro est le 05 61 72 83 94.", [("phone", "05 61 72 83 94")]),
+    ("her number is 07 11 22 33 44", [("phone", "07 11 22 33 44")]),
     ("paid with 4349000490986231 on Monday", [("card", "4349000490986231")]),
     ("card 4349 0004 9098 6231 was used", [("card", "4349 0004 9098 6231")]),
     ("the card 4349-0004-9098-6231 expired", [("card", "4349-0004-9098-6231")]),
@@ -274,6 +279,8 @@ LABELLED: list[tuple[str, list[tuple[str, str]]]] = [
     ("key AKIAMD62HKU6VBLC is not a number to call", []),
     ("The price is 1,299.00 or 3 x 450 at most", []),
     ("look at the table of 1789 and 1848, at last", []),
+    ("The numbers 12 15 22 31 40 44 were drawn at 8.", []),
+    ("Stay at home. Look at that dot on the map at last.", []),
     ("ISBN 978-3-16-148410-0 is a book", []),
 ]
 

@@ -156,3 +156,11 @@ def test_personal_data_in_usual_and_unusual_spelling():
     base, added = zip(*pii.find_personal_data(texts, field))
     assert [[s[0] for s in spans] for spans in base] == [[], ["email", "ip"], [], []]
     assert [texts[2][s:e] for _, s, e in added[2]] == ["(415) 555-0199"] and not list(itertools.chain(added[0], added[3]))
+
+
+@pytest.mark.parametrize("text, found", [  # invented addresses and numbers
+    ("appelez le 06 12 34 56 78.", "06 12 34 56 78"), ("06 12 34 56 78", "06 12 34 56 78"), ("the host 10 . 20 . 30 . 4 is down", "10 . 20 . 30 . 4"),
+    ("my email is kim at example dot org thanks", "kim at example dot org"), ("scores of 12 14 22 31 and 45", None), ("Look at the dot. Come at noon", None)])
+def test_personal_data_without_three_digits_in_a_row(text, found):
+    (base, added), = pii.find_personal_data([text], pii.train(pii.LABELLED))
+    assert not base and [text[s:e] for _, s, e in added] == [found] * (found is not None)
