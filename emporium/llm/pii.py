@@ -182,7 +182,10 @@ def viterbi(field: Field, stretches: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Where a signal lies, with some text on both sides; stretches that touch are one, up to a length."""
+    """Where a signal lies, with some text on both sides; stretches that touch are one, up to a length.
+
+    Beyond that length the next one overlaps, so that what lies across the border is whole in one of them.
+    """
     begin = end = None
     for signal in SIGNAL.finditer(text):
         start, stop = max(0, signal.start() - 12 * MARGIN), min(len(text), signal.end() + 12 * MARGIN)
@@ -196,7 +199,7 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         else:
             if end is not None:
                 yield begin, end
-            begin, end = start if end is None else max(start, end), stop
+            begin, end = start, stop
     if end is not None:
         yield begin, end
 
@@ -209,6 +212,17 @@ def _plausible(kind: str, found: str) -> bool:
             "card": 13 <= digits <= 19 and not letters, "phone": 8 <= digits <= 15 and not letters}[kind]
 
 
+def _whole(spans: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The longer of any two spans that overlap: the other is what a neighbouring stretch holds of it."""
+    kept: list[tuple[str, int, int]] = []
+    for span in sorted(spans, key=lambda s: s[1]):
+        if not kept or kept[-1][2] <= span[1]:
+            kept.append(span)
+        elif span[2] - span[1] > kept[-1][2] - kept[-1][1]:
+            kept[-1] = span
+    return kept
+
+
 def find_personal_data(texts: Iterable[str], field: Field) -> list[tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]]:
     """For each text the spans by pattern, and those that the field adds where no pattern span lies."""
     texts = list(texts)
@@ -226,10 +240,10 @@ def find_personal_data(texts: Iterable[str], field: Field) -> list[tuple[list[tu
         for a, b in zip(cuts, cuts[1:]):
             if labels[a]:
                 kind, start, end = KINDS[labels[a] - 1], spans[a][0], spans[b - 1][1]
-                free = all(end <= s or e <= start for _, s, e in base[number] + added[number])
+                free = all(end <= s or e <= start for _, s, e in base[number])
                 if free and _plausible(kind, texts[number][start:end]):
                     added[number].append((kind, start, end))
-    return list(zip(base, added))
+    return list(zip(base, map(_whole, added)))
 
 
 def _written(spans: Iterable[tuple[str, int, int]]) -> str:

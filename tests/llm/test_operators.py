@@ -164,3 +164,12 @@ def test_personal_data_in_usual_and_unusual_spelling():
 def test_personal_data_without_three_digits_in_a_row(text, found):
     (base, added), = pii.find_personal_data([text], pii.train(pii.LABELLED))
     assert not base and [text[s:e] for _, s, e in added] == [found] * (found is not None)
+
+
+def test_personal_data_across_the_border_of_stretches():
+    field = pii.train(pii.LABELLED)
+    for shift in range(0, 60, 4):
+        text = "in 1999 we sold 7 of them, " * 40 + "x" * shift + " and her number is 07 11 22 33 44 now, " + "in 1999 we sold 7 of them, " * 40  # invented
+        for start in range(0, 27 * 40, 108):
+            (_, added), = pii.find_personal_data([text[start:]], field)
+            assert [text[start:][s:e] for _, s, e in added] == ["07 11 22 33 44"]
