@@ -13,8 +13,6 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -30,10 +28,10 @@ LEXICON_TERMS = 5_000
 #: Lengths of the word beginnings that can become terms; longer words also count whole.
 STEMS = range(4, 9)
 #: A term needs so many toxic documents, and so many times the usual odds of toxic against clean,
-#: and toxic use in that share of all its documents. Of all toxic documents, it needs one share to be a term and
-#: another to be looked for in misspelt form.
-LEAST_DOCUMENTS, LEAST_ODDS, LEAST_SHARE = 5, 8.0, 0.8
-COMMON, VERY_COMMON = 0.03, 0.1
+#: and toxic use in that share of all its documents; to be looked for in misspelt form, it needs a larger share.
+LEAST_DOCUMENTS, LEAST_ODDS, LEAST_SHARE, SURE_SHARE = 5, 8.0, 0.8, 0.9
+#: Odds and shares are taken so many standard errors below what was counted, so rare terms need purer use than common ones.
+ERRORS = 1.0
 TOKEN = re.compile(r"[^\W_]+(?:['’@$!|+*][^\W_]+)*|[\"“”„«»‘]")
 QUOTES = frozenset("\"“”„«»‘")
 # Words of saying or naming, before which or after which a term is likely cited (English, French, German, Spanish).
@@ -107,11 +105,18 @@ class Scorer:
         self.words = Trie.of(words)
         # One edit leaves the first or the second half of a term as it was: words without either need no walk.
         near = {n: [t for t, _ in words if abs(len(t) - n) <= 1] for n in range(4, max((len(t) + 2 for t, _ in words), default=4))}
-        self.heads = {n: tuple(t[:len(t) // 2] for t in terms) for n, terms in near.items()}
-        self.tails = {n: tuple(t[(len(t) + 1) // 2:] for t in terms) for n, terms in near.items()}
+        self.heads = {n: {t[:len(t) // 2] for t in terms} for n, terms in near.items()}
+        self.tails = {n: {t[(len(t) + 1) // 2:] for t in terms} for n, terms in near.items()}
         self.ordinary = {term for term, weight, _ in terms if not weight}
         self.known: dict[str, float] = {}
 
+    def near(self, word: str) -> float:
+        """Weight of the strongest term that ``word`` may be a misspelling of."""
+        size = len(word)
+        if size in self.heads and any(word[:k] in self.heads[size] or word[-k:] in self.tails[size] for k in ((size - 1) // 2, (size + 1) // 2)):
+            return within(self.words, word)
+        return 0.0
+
     def _match(self, word: str) -> float:
         word = word.lower()
         if word in self.ordinary:
@@ -122,9 +127,7 @@ class Scorer:
             word = re.sub(r"[\W\d_]", "", word.translate(DISGUISE))
             if found := beginning(self.stems, word):
                 return NEAR * found
-        if word.startswith(self.heads.get(len(word), ())) or word.endswith(self.tails.get(len(word), ())):
-            return NEAR * within(self.words, word)
-        return 0.0
+        return NEAR * self.near(word)
 
     def match(self, word: str) -> float:
         """How strongly a word matches the lexicon; 0 if it doesn't."""
@@ -153,11 +156,18 @@ class Scorer:
         return [math.log1p(used), strongest]
 
 
+def least_share(part: Column, whole: Column) -> Column:
+    """Wilson's lower bound of a share: it nears the share as the counts grow."""
+    share, spread = part / whole, ERRORS ** 2 / whole
+    return (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
+
+
 def learn_terms(labelled: DataFrame, most: int = LEXICON_TERMS) -> list[tuple[str, float, bool]]:
     """Beginnings of words, and whole words, whose documents are toxic far more often than usual.
 
-    Returns each with a tenth of the log odds that its documents are toxic, and whether it is a common word of its
-    own, not one of many with the same beginning; only such words are looked for in misspelt form.
+    How sure that is depends on the number of a term's documents, not on their share of all toxic ones, so more labels
+    find more terms. Returns each with a tenth of the log odds that its documents are toxic, and whether it is surely
+    toxic as a word of its own, not one of many with the same beginning; only such words are looked for in misspelt form.
     Ordinary words that look like misspellings follow with weight 0.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"(\p{L}{3,})")))
@@ -167,19 +177,28 @@ def learn_terms(labelled: DataFrame, most: int = LEXICON_TERMS) -> list[tuple[st
     total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     usual = (total["toxic"] + 0.5) / (total["all"] - total["toxic"] + 0.5)
     odds = (F.col("toxic") + 0.5) / (F.col("all") - F.col("toxic") + 0.5) / usual
-    found = {r.form: r for r in counts.where((odds >= LEAST_ODDS) & (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))
-                                             & (F.col("toxic") >= COMMON * total["toxic"]))
+    share = least_share(F.col("toxic"), F.col("all"))
+    found = {r.form: r for r in counts.withColumn("share", share)
+             .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("share") >= LEAST_SHARE) & (F.col("share") >= LEAST_ODDS * usual * (1 - F.col("share"))))
              .orderBy(F.desc(odds), "form").limit(most).collect()}
     terms = {}
     for form, r in found.items():
         term = form.rstrip()
         stem = next((found[term[:n]] for n in STEMS if term[:n] in found), r)
-        own = form != term and r["toxic"] > max(0.5 * stem["toxic"], VERY_COMMON * total["toxic"])
+        own = form != term and r["toxic"] > 0.5 * stem["toxic"] and r["share"] >= SURE_SHARE
         terms[term] = (math.log((r["toxic"] + 0.5) / (r["all"] - r["toxic"] + 0.5)) / 10, own or terms.get(term, (0, False))[1])
     # Words that clean documents use as well are no misspellings, however near to a term.
-    near = [F.levenshtein("form", F.lit(term + " "), 1) == 1 for term, (_, own) in terms.items() if own]
-    ordinary = counts.where(reduce(or_, near)).where(F.col("toxic") < LEAST_SHARE * F.col("all")).collect() if near else []
-    return [(term, weight, own) for term, (weight, own) in terms.items()] + [(r.form.rstrip(), 0.0, False) for r in ordinary if r.form[-1] == " "]
+    found_terms = [(term, weight, own) for term, (weight, own) in terms.items()]
+
+    @F.pandas_udf("boolean")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = Scorer(found_terms)
+        for words in batches:
+            yield pd.Series([scorer.near(word) > 0 for word in words], dtype=bool)
+
+    whole = counts.where(F.col("form").endswith(" ") & (F.col("toxic") < LEAST_SHARE * F.col("all"))).select(F.rtrim("form").alias("word"))
+    ordinary = whole.where(near("word")).collect() if any(own for *_, own in found_terms) else []
+    return found_terms + [(r.word, 0.0, False) for r in ordinary]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 50) -> np.ndarray:
