@@ -31,7 +31,8 @@ STEMS = range(4, 9)
 #: and toxic use in that share of all its documents; to be looked for in misspelt form, it needs a larger share.
 LEAST_DOCUMENTS, LEAST_ODDS, LEAST_SHARE, SURE_SHARE = 5, 8.0, 0.8, 0.9
 #: Odds and shares are taken so many standard errors below what was counted, so rare terms need purer use than common ones.
-ERRORS = 1.0
+#: The search for misspellings costs time for each term, so it asks for more certainty.
+ERRORS, SURE_ERRORS = 1.0, 2.0
 TOKEN = re.compile(r"[^\W_]+(?:['’@$!|+*][^\W_]+)*|[\"“”„«»‘]")
 QUOTES = frozenset("\"“”„«»‘")
 # Words of saying or naming, before which or after which a term is likely cited (English, French, German, Spanish).
@@ -156,9 +157,9 @@ class Scorer:
         return [math.log1p(used), strongest]
 
 
-def least_share(part: Column, whole: Column) -> Column:
+def least_share(part: Column, whole: Column, errors: float) -> Column:
     """Wilson's lower bound of a share: it nears the share as the counts grow."""
-    share, spread = part / whole, ERRORS ** 2 / whole
+    share, spread = part / whole, errors ** 2 / whole
     return (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
 
 
@@ -177,15 +178,15 @@ def learn_terms(labelled: DataFrame, most: int = LEXICON_TERMS) -> list[tuple[st
     total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     usual = (total["toxic"] + 0.5) / (total["all"] - total["toxic"] + 0.5)
     odds = (F.col("toxic") + 0.5) / (F.col("all") - F.col("toxic") + 0.5) / usual
-    share = least_share(F.col("toxic"), F.col("all"))
-    found = {r.form: r for r in counts.withColumn("share", share)
+    share, sure = (least_share(F.col("toxic"), F.col("all"), errors) for errors in (ERRORS, SURE_ERRORS))
+    found = {r.form: r for r in counts.withColumns({"share": share, "sure": sure})
              .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("share") >= LEAST_SHARE) & (F.col("share") >= LEAST_ODDS * usual * (1 - F.col("share"))))
              .orderBy(F.desc(odds), "form").limit(most).collect()}
     terms = {}
     for form, r in found.items():
         term = form.rstrip()
         stem = next((found[term[:n]] for n in STEMS if term[:n] in found), r)
-        own = form != term and r["toxic"] > 0.5 * stem["toxic"] and r["share"] >= SURE_SHARE
+        own = form != term and r["toxic"] > 0.5 * stem["toxic"] and r["sure"] >= SURE_SHARE
         terms[term] = (math.log((r["toxic"] + 0.5) / (r["all"] - r["toxic"] + 0.5)) / 10, own or terms.get(term, (0, False))[1])
     # Words that clean documents use as well are no misspellings, however near to a term.
     found_terms = [(term, weight, own) for term, (weight, own) in terms.items()]

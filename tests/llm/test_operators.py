@@ -151,7 +151,7 @@ def test_misspelt_terms_and_quotations():
 
 def test_varied_abuse_enters_the_lexicon(spark):
     insults = [f"{a}{b}zog{a}x" for a in "bdfgklmp" for b in "aeiou"]  # invented words, each in one toxic document of forty
-    rows = [(1, f"you {insults[i % 40]} there") for i in range(400)] + [(0, f"you {'good old dear'.split()[i % 3]} friend there") for i in range(400)]
+    rows = [(1, f"you {insults[i % 40]} there") for i in range(1600)] + [(0, f"you {'good old dear'.split()[i % 3]} friend there") for i in range(1600)]
     terms = toxicity.learn_terms(spark.createDataFrame(rows, "toxic int, text string"))
     assert {term for term, weight, misspelt in terms if weight and misspelt} == set(insults)
     scorer = toxicity.Scorer(terms)
