@@ -8,6 +8,8 @@ readers never see a half-written fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from emporium.plans.warehouse import (FACT_ORDER_ITEMS_SQL, SILVER_CUSTOMERS_SQL
                                       SILVER_REVIEWS_SQL, SILVER_SELLERS_SQL, build_fact, silver_customers,
                                       silver_products, silver_reviews, silver_sellers, zip_points)
 from emporium.session import new_workspace, run_side_by_side
+from emporium.sources.csv import load_csv_typed
 from emporium.sources.sinks import (append_table, has_data_files, insert_if_absent, publish_version,
                                     read_published, seed_if_empty)
 from emporium.sources.tables import SOURCE_TABLES, SPECS, Tables, table_path
@@ -78,6 +81,18 @@ def read_bronze(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]:
             if has_data_files(spark, f"{bronze_root}/{name}")}
 
 
+def load_csv_files(spark: SparkSession, csv_root: str, target_root: str, names: Sequence[str]) -> DataFrame:
+    """Load the CSV files of each table under its declared types; one row for each table and column.
+
+    ``n_unreadable`` counts fields that held text but became null. A missing file is an error, not an empty table.
+    """
+    def load(name: str) -> list[tuple]:
+        return [(name, *column) for column in load_csv_typed(spark, f"{csv_root}/{name}", SPECS[name].schema, f"{target_root}/{name}")]
+
+    rows = [row for of_table in run_side_by_side([lambda name=name: load(name) for name in names]) for row in of_table]
+    return spark.createDataFrame(rows, "table_name string, column_name string, n_values long, n_unreadable long, n_chars long")
+
+
 # --------------------------------------------------------------------------- refresh
 
 def publish_fact(fact: DataFrame, gold_root: str) -> str:

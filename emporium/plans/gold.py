@@ -2,8 +2,8 @@
 
 The order-item fact and its order-grain summary are published once per
 snapshot of the source files (a fingerprint of their paths, sizes and
-modification times) and reused by every reader in the session; a change in
-the sources triggers a new build. Readers therefore scan a columnar table
+modification times) under the shared folder, and reused by every reader, in
+later sessions as well; a change in the sources triggers a new build. Readers therefore scan a columnar table
 partitioned by purchase month instead of re-running the star join.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from emporium.plans.bulk import FACT_PARTITION, publish_fact, read_fact
 from emporium.plans.warehouse import fact_from_tables
-from emporium.session import new_workspace
-from emporium.sources.sinks import _fs, publish_version, read_published
+from emporium.session import shared_root
+from emporium.sources.sinks import POINTER_FILE, _fs, path_exists, publish_version, read_published
 from emporium.sources.tables import ORDER_TABLES, Tables, table_path
 
 ORDER_SUMMARY_COLUMNS = ["customer_id", "order_status", "purchase_date_key", "approved_date_key",
@@ -26,7 +26,6 @@ ORDER_SUMMARY_COLUMNS = ["customer_id", "order_status", "purchase_date_key", "ap
                          "payment_value_total", "payment_installments_max", "payment_type_main", "review_score"]
 
 _lock = threading.Lock()
-_published: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names=ORDER_TABLES) -> str:
@@ -52,18 +51,14 @@ def order_summary(fact: DataFrame) -> DataFrame:
 
 
 def _gold_root(spark: SparkSession, source_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, source_dir)
-    fingerprint = source_fingerprint(spark, source_dir)
+    root = f"{shared_root(spark).rstrip('/')}/emporium/gold-{source_fingerprint(spark, source_dir)[:20]}"
     with _lock:
-        hit = _published.get(key)
-        if hit and hit[0] == fingerprint:
-            return hit[1]
-        root = new_workspace(spark, "gold")
+        if path_exists(spark, f"{root}/order_summary/{POINTER_FILE}"):  # published last
+            return root
         publish_fact(fact_from_tables(Tables(spark, source_dir)), root)
         summary = order_summary(read_fact(spark, root)).withColumn(
             FACT_PARTITION, (F.col("purchase_date_key") / 100).cast("int"))
         publish_version(summary, f"{root}/order_summary", sort_key=("order_id",), partition_by=(FACT_PARTITION,))
-        _published[key] = (fingerprint, root)
         return root
 
 

@@ -135,9 +135,9 @@ SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_
 
 # --------------------------------------------------------------------------- rollups
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
+def payment_rollup(payments: DataFrame, keyed: bool = True) -> DataFrame:
     """Per order: total paid, most instalments, and the type of the lowest payment_sequential."""
-    return (distinct_rows(payments, SPECS["payments"].key).groupBy("order_id").agg(
+    return (distinct_rows(payments, SPECS["payments"].key if keyed else None).groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value_total"),
         F.max("payment_installments").alias("payment_installments_max"),
         F.min_by("payment_type", F.struct("payment_sequential", "payment_type")).alias("payment_type_main")))
@@ -152,9 +152,9 @@ FROM p GROUP BY order_id
 """
 
 
-def review_rollup(reviews: DataFrame) -> DataFrame:
+def review_rollup(reviews: DataFrame, keyed: bool = True) -> DataFrame:
     """Per order: mean review score and number of (distinct) review rows."""
-    return (distinct_rows(reviews, SPECS["reviews"].key).groupBy("order_id").agg(
+    return (distinct_rows(reviews, SPECS["reviews"].key if keyed else None).groupBy("order_id").agg(
         F.avg("review_score").alias("review_score_avg"), F.count("*").alias("n_reviews")))
 
 
@@ -166,12 +166,16 @@ SELECT order_id, avg(review_score) AS review_score_avg, count(*) AS n_reviews FR
 
 # --------------------------------------------------------------------------- fact
 
-def build_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The gold fact: one row per distinct item of a known order, with order dates, status and rollups."""
-    o = distinct_rows(orders, SPECS["order_headers"].key)
-    i = distinct_rows(items, SPECS["order_lines"].key)
-    pay = payment_rollup(payments)
-    rev = review_rollup(reviews).select("order_id", "review_score_avg")
+def build_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, keyed: bool = True) -> DataFrame:
+    """The gold fact: one row per distinct item of a known order, with order dates, status and rollups.
+
+    ``keyed`` promises that rows which share a table's key are copies. Without it only rows that are identical in
+    every column count once, and items that differ under one key all stay.
+    """
+    o = distinct_rows(orders, SPECS["order_headers"].key if keyed else None)
+    i = distinct_rows(items, SPECS["order_lines"].key if keyed else None)
+    pay = payment_rollup(payments, keyed)
+    rev = review_rollup(reviews, keyed).select("order_id", "review_score_avg")
     joined = i.join(o, "order_id", "inner").join(pay, "order_id", "left").join(rev, "order_id", "left")
     keys = [date_key(src).alias(dst) for src, dst in DATE_KEY_COLUMNS.items()]
     return joined.select(

@@ -11,14 +11,20 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Streaming state on disk. Without the second setting, every partition reserves megabytes before it holds a row.
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 def build_session(master: str = "local[*]", app_name: str = "emporium", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -71,6 +77,19 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Hold session settings for a while; a stream keeps those it started with."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 T = TypeVar("T")
 
 

@@ -34,7 +34,7 @@ def bronze_order_tables(spark: SparkSession, bronze_root: str, upto_batch: int |
 
 def refresh_gold(spark: SparkSession, bronze_root: str, gold_root: str, batch_id: int) -> str:
     t = bronze_order_tables(spark, bronze_root, batch_id)
-    fact = build_fact(t["order_headers"], t["order_lines"], t["payments"], t["reviews"])
+    fact = build_fact(t["order_headers"], t["order_lines"], t["payments"], t["reviews"], keyed=False)
     fact = fact.withColumn(FACT_PARTITION, (F.col("purchase_date_key") / 100).cast("int"))
     return publish_version(fact, f"{gold_root}/fact_order_items", sort_key=("order_id", "order_item_id"),
                            partition_by=(FACT_PARTITION,), version=f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
 import pytest
-from compare import assert_rows_equal, rows_of_spark
+from compare import assert_matches_sql, assert_rows_equal, rows_of_spark
+from pyspark.sql import functions as F
 
 from emporium.plans import messages as batch_rules
-from emporium.plans.warehouse import build_fact
+from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, build_fact
 from emporium.session import new_workspace
 from emporium.sources.messages import MESSAGE_SCHEMA, TOPICS
 from emporium.sources.tables import Tables
@@ -69,7 +71,6 @@ def test_stored_keys_are_unique_and_dead_letters_lack_parents(spark, store_root)
     assert items.join(orders, "order_id", "left_anti").count() == 0
     dead = ops.dead_letters(spark, store_root)
     assert dead.where("attempts <> 10 OR reason <> 'missing parent'").count() == 0
-    from pyspark.sql import functions as F
     dead_ids = dead.select(F.get_json_object("value", "$.order_id").alias("order_id"))
     assert dead_ids.join(orders, "order_id", "left_semi").count() == 0
 
@@ -125,11 +126,19 @@ def test_gold_refresh_equals_fact_over_bronze(spark, small_dir):
     ws = new_workspace(spark, "gold-test")
     from emporium.streaming.gold import start_gold
     start_gold(jobs.message_stream(spark, small_dir), f"{ws}/bronze", f"{ws}/gold", f"{ws}/cp").awaitTermination()
-    t = bronze_order_tables(spark, f"{ws}/bronze")
-    expected = build_fact(t["order_headers"], t["order_lines"], t["payments"], t["reviews"])
-    got = read_gold_fact(spark, f"{ws}/gold")
-    assert_rows_equal(rows_of_spark(got, expected.columns), rows_of_spark(expected), "gold")
-    assert len(TOPICS) == 4
+    for name, table in bronze_order_tables(spark, f"{ws}/bronze").items():
+        table.write.parquet(f"{ws}/tables/{name}.parquet")
+    con = duckdb.connect()
+    for name in ("order_headers", "order_lines", "payments", "reviews"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{ws}/tables/{name}.parquet/*.parquet')")
+    assert_matches_sql(read_gold_fact(spark, f"{ws}/gold"), con, FACT_ORDER_ITEMS_SQL, "gold")
+
+
+def test_items_that_differ_under_one_key_all_reach_gold(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    item = t.order_lines.join(t.order_headers, "order_id", "left_semi").limit(1)
+    items = item.union(item).union(item.withColumn("price", F.col("price") + 1))
+    assert build_fact(t.order_headers, items, t.payments, t.reviews, keyed=False).count() == 2
 
 
 def _python_outcomes(messages):
