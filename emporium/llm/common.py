@@ -26,22 +26,29 @@ def lower_ascii(column: Column) -> Column:
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents of a folder, which Python stages of this session will take in small batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Python workers take ``BATCH_ROWS`` rows at a time, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     The result no longer depends on the plan that made it, and any executor can read it.
     """
-    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(BATCH_SETTING, BATCH_ROWS)
+    limit_batches(df.sparkSession)
     path = f"{new_workspace(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner",
+def join_by_size(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner",
                  broadcast_bytes: int = 32 << 20, row_bytes: int = 64) -> DataFrame:
     """Join ``left`` with a stored table: broadcast it if its counted rows fit, else shuffle both sides."""
     if right.count() * row_bytes <= broadcast_bytes:

@@ -9,34 +9,18 @@ texts never count as copies because of a digest alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.common import join_by_size, read_documents, store, text_of
-from emporium.session import new_workspace
+from emporium.session import DISK_STATE, new_workspace, session_settings
 
-DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
-              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 #: Log bytes that one micro-batch takes in.
 BATCH_BYTES = 16 << 30
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Hold session settings for a while; a stream keeps those it started with."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def normalised(text: Column) -> Column:
     """The text with each run of white space as one space (runs that are one space already stay untouched)."""
     return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
@@ -58,7 +42,7 @@ def run_log(spark: SparkSession, log_path: str, schema, state_path: str, batch_b
         changed.write.mode("overwrite").parquet(f"{state_path}/changes/batch={number}")  # a replayed batch replaces itself
 
     log = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(log_path)
-    with settings(spark, DISK_STATE):
+    with session_settings(spark, DISK_STATE):
         query = (track_texts(log).writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", f"{state_path}/checkpoint").foreachBatch(keep).start())
     query.awaitTermination()
@@ -67,12 +51,12 @@ def run_log(spark: SparkSession, log_path: str, schema, state_path: str, batch_b
 
 
 def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` of every row of ``docs``.
+    """``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``keep_file`` of every row of ``docs``.
 
     Texts are equal when they are identical after each run of white space became one space; null counts as
     the empty text. Of equal texts the smallest ``doc_id`` stays. Rows that repeat an id and a text stay
-    together. A row without an id stays only if no equal text has one. Other columns are ignored, and an
-    empty table gives an empty one.
+    together. A row without an id stays only if no equal text has one. ``keep_file`` holds
+    the content that stays. Other columns are ignored, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     text = normalised(text_of("text"))
@@ -82,28 +66,30 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, b
     log = spark.read.schema(found.schema).parquet(f"{folder}/log")
     state = store(run_log(spark, f"{folder}/log", found.schema, f"{folder}/state", batch_bytes), "text-state")
 
-    # Every hit is checked on its bytes: only texts of digests seen more than once are read for it.
-    hit = state.where("copies > 1")
-    texts = store(join_by_size(docs.select("doc_id", digest(text).alias("digest"), F.input_file_name().alias("file"), text.alias("text")),
-                               hit, "digest", row_bytes=256), "hit-texts")
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("file") == F.col("keep_file"))
-    first = texts.where(stays).select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
-    clashing = store(texts.join(first, "digest").where("text <> kept_text").select("digest"), "clashing-digests").distinct()
+    # Every hit is checked on its bytes. Least and greatest text are found before the shuffle, so copies never meet in one task.
+    texts = docs.select("doc_id", digest(text).alias("digest"), text.alias("text"), F.input_file_name().alias("file"))
+    hit = join_by_size(texts.select("digest", "text"), state.where("copies > 1").select("digest"), "digest")
+    clashing = store(hit.groupBy("digest").agg((F.min("text") != F.max("text")).alias("clash")).where("clash").select("digest"), "clashing-digests")
 
-    groups = log.select("doc_id", "digest").join(state.select("digest", "keep_id", "copies"), "digest")
+    groups = log.select("doc_id", "digest").join(state.select("digest", "keep_id", "copies", "keep_file"), "digest")
     if not clashing.isEmpty():  # different texts share a digest: there the text itself is the key
-        members = texts.select("doc_id", "digest", "text").join(clashing, "digest")
-        apart = members.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+        members = store(texts.join(clashing, "digest"), "clashing-texts")
+        apart = members.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"),
+                                                      F.min_by("file", "doc_id").alias("keep_file"))
         groups = groups.join(clashing, "digest", "left_anti").unionByName(
-            members.join(apart, ["digest", "text"]).select("digest", "doc_id", "keep_id", "copies"))
+            members.select("digest", "text", "doc_id").join(apart, ["digest", "text"]).drop("text"))
     return groups.select("doc_id", "keep_id", F.col("copies").alias("group_size"),
-                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest", "keep_file")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; rows without an id always stay."""
-    dropped = store(exact_copies(docs).where("not kept and doc_id is not null").select("doc_id").distinct(), "exact-dropped")
-    return join_by_size(docs, dropped, "doc_id", "left_anti")
+    """The documents that stay, with all their columns; rows without an id always stay.
+
+    Rows go by id and text, so an id that also has a text of its own keeps that one.
+    """
+    dropped = store(exact_copies(docs).where("not kept and doc_id is not null").select("doc_id", "digest").distinct(), "exact-dropped")
+    same = (F.col("docs.doc_id") == F.col("dropped.doc_id")) & (sha256(normalised(text_of("docs.text"))) == F.col("dropped.digest"))
+    return join_by_size(docs.alias("docs"), dropped.alias("dropped"), same, "left_anti", row_bytes=128)
 
 
 def exact_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import time
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,22 @@ def test_near_copies(docs):
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_keeps_its_own_text(spark):
+    copy, own = " ".join(WORDS), " ".join(WORDS[::-1])
+    near = copy.replace("w58 w59", "x y")
+    exact = spark.createDataFrame([(1, copy), (5, copy), (5, own), (5, "")], "doc_id long, text string")
+    assert {tuple(row) for row in exact_dedup.without_copies(exact).collect()} == {(1, copy), (5, own), (5, "")}
+    alike = spark.createDataFrame([(1, copy), (5, near), (5, own), (5, ""), (7, own)], "doc_id long, text string")
+    left = {tuple(row) for row in near_dedup.without_near_copies(alike).collect()}
+    assert left - {(5, near)} == {(1, copy), (5, own), (5, "")}
+
+
+def test_long_numbers_take_no_longer_than_their_length():
+    start = time.process_time()
+    assert pii.pattern_spans("7" * 1_000_000 + " 10.0.0.1") == [("ip", 1_000_001, 1_000_009)]
+    assert time.process_time() - start < 2
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 90), "ab"[i % 3 == 0]) for i in range(3000)]
     made = spark.createDataFrame(rows, "doc_id long, text string, source string")
