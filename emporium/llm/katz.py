@@ -34,8 +34,8 @@ RELIABLE = 5
 #: Count that each context keeps for words never seen after it, besides what discounts free.
 RESERVE = 0.5
 #: Tokens that a worker counts at a time, and those that one range of keys should hold.
-BLOCK_TOKENS, RANGE_TOKENS = 1_000_000, 4_000_000
-LEAST_RANGES, MOST_RANGES = 32, 4096
+BLOCK_TOKENS, RANGE_TOKENS = 250_000, 1_000_000
+LEAST_RANGES, MOST_RANGES = 128, 16_384
 #: An odd factor spreads keys evenly over the 32-bit numbers; the second undoes it, and the third is for 64 bits.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
