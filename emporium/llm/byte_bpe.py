@@ -124,15 +124,14 @@ class Codec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-_codecs: dict[int, Codec] = {}
+_current: list[Codec] = []
 
 
 def _codec(ranks) -> Codec:
-    """One codec for each broadcast table and worker."""
-    key = id(ranks.value)
-    if key not in _codecs:
-        _codecs[key] = Codec(ranks.value)
-    return _codecs[key]
+    """The codec of a worker, kept from task to task for as long as the ranks stay the same."""
+    if not _current or _current[0].ranks != ranks.value:
+        _current[:] = [Codec(ranks.value)]
+    return _current[0]
 
 
 def pack(ids: array) -> bytes:
@@ -173,19 +172,19 @@ def byte_bpe(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[Callable[[Co
 
 
 def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` (packed) of every document; a null text has no tokens.
+    """``doc_id``, ``n_tokens``, ``token_ids`` (packed) and ``decoded_sha256`` of every document; a null text has no tokens.
 
-    Rows may repeat and other columns are ignored; an empty table gives an empty one.
+    The digest is that of the bytes which the ids decode to. Rows may repeat and other columns are ignored; an
+    empty table gives an empty one.
     """
-    encode, _ = byte_bpe(docs.sparkSession, read_ranks(ranks_path))
-    return (docs.select("doc_id", encode(text_of("text")).alias("token_ids"))
-            .select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"))
+    encode, decode = byte_bpe(docs.sparkSession, read_ranks(ranks_path))
+    encoded = docs.select("doc_id", encode(text_of("text")).alias("token_ids"))
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+                          F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
 
 
 def token_digests(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again; digests of both stand for the contents."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    _, decode = byte_bpe(spark, read_ranks(path))
-    encoded = tokenized(read_documents(spark, source_dir), path)
-    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
+    return tokenized(read_documents(spark, source_dir), path).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
