@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.common import LOWER, UPPER, WORD, join_by_size, read_documents, store, text_of
@@ -93,8 +93,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def text_key() -> Column:
+    """With the id, this tells rows apart that share an id."""
+    return F.xxhash64(text_of("text")).alias("text_key")
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, number of shingles, a digest of the set, the keys of its bands and a sketch, for every row."""
+    """``doc_id``, a hash of the text, number of shingles, a digest of the set, the keys of its bands and a sketch, for every row."""
     fields = ["n", "set_key", "bands", "sketch"]
 
     @F.pandas_udf("n long, set_key binary, bands array<long>, sketch array<long>")
@@ -111,7 +116,8 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                     rows.append((0, None, None, None))
             yield pd.DataFrame(rows, columns=fields)
 
-    return docs.select("doc_id", sign(text_of("text")).alias("s")).select("doc_id", *[f"s.{field}" for field in fields])
+    return (docs.select("doc_id", text_key(), sign(text_of("text")).alias("s"))
+            .select("doc_id", "text_key", *[f"s.{field}" for field in fields]))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -125,10 +131,12 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", sets(text_of("text")).alias("shingles"))
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(left, right)`` whose full sets are as similar as asked."""
-    ids = store(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct(), "compared-ids")
-    sets = store(shingle_sets(join_by_size(docs.select("doc_id", "text"), ids, "doc_id"), words).dropDuplicates(["doc_id"]), "compared-sets")
+    ids = pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct()
+    ids = store(ids.join(classes.select("id", "text_key"), "id").withColumnRenamed("id", "doc_id"), "compared-ids")
+    texts = join_by_size(docs.select("doc_id", "text", text_key()), ids, ["doc_id", "text_key"])
+    sets = store(shingle_sets(texts, words).dropDuplicates(["doc_id"]), "compared-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("left"), F.col("shingles").alias("x")), "left")
             .join(sets.select(F.col("doc_id").alias("right"), F.col("shingles").alias("y")), "right"))
     common = F.size(F.array_intersect("x", "y"))
@@ -162,17 +170,22 @@ def possible(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` (a hash of the text) of every row of ``docs``.
 
     Documents are linked when at least ``percent`` of their shingles of ``words`` words are common to both, and
     a component is what links connect; its smallest id stays. Null and empty texts are linked with nothing, and
-    so are rows without an id. Rows that repeat an id take part with one of their texts in comparisons. Other
-    columns are ignored; an empty table gives an empty one.
+    so are rows without an id. Of different texts under one id only one takes part in comparisons; the others
+    stay. Other columns are ignored; an empty table gives an empty one.
     """
     signed = store(signatures(docs, words), "signatures")
     # Documents with equal sets are one class, which takes part once.
     classes = store(signed.where("n > 0 and doc_id is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "bands")]), "classes")
+                    .agg(F.min("doc_id").alias("id"), F.min_by("text_key", "doc_id").alias("text_key"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "bands")]), "classes")
+    repeated = store(classes.groupBy("id").agg(F.count("*").alias("texts"), F.min("set_key").alias("first")).where("texts > 1").drop("texts"), "repeated-ids")
+    alone = classes.join(repeated, "id").where("first <> set_key").select("set_key", F.col("id").alias("own"))
+    if not repeated.isEmpty():
+        alone = store(alone, "not-compared")
+        classes = store(classes.join(alone, "set_key", "left_anti"), "classes")
     x, y = (classes.select(F.col("id").alias(f"{v}_id"), F.struct("n", "sketch").alias(v)) for v in "xy")
     members = classes.select(F.explode("bands").alias("key"), "id")
     pivots = [F.min_by("id", F.xxhash64("id", F.lit(turn))).alias(f"p{turn}") for turn in range(PIVOT_ROUNDS)]
@@ -193,23 +206,25 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         pairs = store(possible(met, percent).select(F.least("x_id", "y_id").alias("left"), F.greatest("x_id", "y_id").alias("right")).distinct(), "pairs")
         if pairs.isEmpty():
             continue
-        new = store(confirmed(docs, pairs, words, percent), "links")
+        new = store(confirmed(docs, classes, pairs, words, percent), "links")
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = components(links)
 
-    grouped = classes.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
-    found = signed.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("set_key")).alias("set_key")).join(grouped, "set_key", "left")
+    grouped = classes.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")).union(alone)
+    found = signed.select("doc_id", "text_key", "n", F.when(F.col("doc_id").isNotNull(), F.col("set_key")).alias("set_key")).join(grouped, "set_key", "left")
     component = F.coalesce("component", "doc_id")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
+                        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, and all others, with all their columns."""
-    dropped = store(near_copies(docs).where("not kept").select("doc_id").distinct(), "near-dropped")
-    return join_by_size(docs, dropped, "doc_id", "left_anti")
+    dropped = store(near_copies(docs).where("not kept").select("doc_id", "text_key").distinct(), "near-dropped")
+    same = (F.col("docs.doc_id") == F.col("dropped.doc_id")) & (F.xxhash64(text_of("docs.text")) == F.col("dropped.text_key"))
+    return join_by_size(docs.alias("docs"), dropped.alias("dropped"), same, "left_anti")
 
 
 def near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
-    return near_copies(read_documents(spark, source_dir), words=2)
+    return near_copies(read_documents(spark, source_dir), words=2).drop("text_key")
