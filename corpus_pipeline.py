@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, by the vocabulary in the folder TOKENIZER_DIR."""
+    """Token ids of every document of the mix, by the vocabulary in TOKENIZER_DIR, and a digest of the text they decode to."""
     return byte_bpe.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
 
 
