@@ -8,7 +8,7 @@ readers never see a half-written fact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from emporium.plans.warehouse import (FACT_ORDER_ITEMS_SQL, SILVER_CUSTOMERS_SQL
                                       silver_products, silver_reviews, silver_sellers, zip_points)
 from emporium.session import new_workspace, run_side_by_side
 from emporium.sources.csv import load_csv_typed
+from emporium.sources.retention import Retention
 from emporium.sources.sinks import (append_table, has_data_files, insert_if_absent, publish_version,
                                     read_published, seed_if_empty)
 from emporium.sources.tables import SOURCE_TABLES, SPECS, Tables, table_path
@@ -95,20 +96,24 @@ def load_csv_files(spark: SparkSession, csv_root: str, target_root: str, names:
 
 # --------------------------------------------------------------------------- refresh
 
-def publish_fact(fact: DataFrame, gold_root: str) -> str:
+def publish_fact(fact: DataFrame, gold_root: str, version: str | None = None,
+                 publish: Callable[..., str] = publish_version) -> str:
     """Publish the fact as a new version, partitioned by purchase month and sorted by key within files."""
     with_month = fact.withColumn(FACT_PARTITION, (F.col("purchase_date_key") / 100).cast("int"))
-    return publish_version(with_month, f"{gold_root}/fact_order_items", sort_key=("order_id", "order_item_id"),
-                           partition_by=(FACT_PARTITION,))
+    return publish(with_month, f"{gold_root}/fact_order_items", sort_key=("order_id", "order_item_id"),
+                   partition_by=(FACT_PARTITION,), version=version)
 
 
 def read_fact(spark: SparkSession, gold_root: str) -> DataFrame:
     return read_published(spark, f"{gold_root}/fact_order_items").drop(FACT_PARTITION)
 
 
-def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_root: str,
-                      gold_root: str) -> DataFrame:
-    """Rebuild the seven silver tables and the fact from bronze; one row per written table."""
+def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_root: str, gold_root: str,
+                      retention: Retention | None = None, version: str | None = None) -> DataFrame:
+    """Rebuild the seven silver tables and the fact from bronze; one row per written table.
+
+    With ``retention``, versions that have expired are removed once all tables are published.
+    """
     points = zip_points(bronze["geo_points"])
     silver = {
         "silver_customers": (silver_customers(bronze["buyers"], bronze["geo_points"], points), ("customer_id",)),
@@ -119,16 +124,20 @@ def warehouse_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_
         "silver_order_payments": (distinct_rows(bronze["payments"]), ("order_id", "payment_sequential")),
         "silver_reviews": (silver_reviews(bronze["reviews"]), ("review_id", "order_id")),
     }
+    publish_table = retention.publish if retention else publish_version
+
     def publish(name: str, df: DataFrame, key) -> tuple[str, int]:
-        publish_version(df, f"{silver_root}/{name}", sort_key=key)
+        publish_table(df, f"{silver_root}/{name}", sort_key=key, version=version)
         return name, read_published(spark, f"{silver_root}/{name}").count()
 
     counts = run_side_by_side([lambda n=n, d=d, k=k: publish(n, d, k) for n, (d, k) in silver.items()])
     s = {name: read_published(spark, f"{silver_root}/{name}") for name in silver}
     fact = build_fact(s["silver_orders"], s["silver_order_items"], s["silver_order_payments"],
                       s["silver_reviews"])
-    publish_fact(fact, gold_root)
+    publish_fact(fact, gold_root, version, publish_table)
     counts.append(("fact_order_items", read_fact(spark, gold_root).count()))
+    if retention:
+        retention.clean()
     return spark.createDataFrame(counts, "table_name string, rows_written long")
 
 

@@ -154,6 +154,19 @@ def operational_fields(messages: DataFrame, topic: str) -> DataFrame:
     return decoded.select("topic", "partition", "offset", "timestamp", "value", "_object", *cleaned)
 
 
+def breaks_type(kind: str, text: Column) -> Column:
+    """True when ``text`` is not null and cannot be read as a field of this kind."""
+    if kind == "int":
+        unreadable = ~is_plain_integer(text)
+    elif kind == "float":
+        unreadable = as_double(text).isNull()
+    elif kind == "datetime":
+        unreadable = parse_timestamp(text).isNull()
+    else:
+        return F.lit(False)
+    return text.isNotNull() & unreadable
+
+
 def constraint_reasons(topic: str) -> Column:
     """Sorted distinct reasons a cleaned row breaks the operational constraints (empty when none)."""
     fields = TOPIC_FIELDS[topic]
@@ -166,13 +179,7 @@ def constraint_reasons(topic: str) -> Column:
             too_long = too_long | (F.char_length(F.col(f.name)) > LENGTH_LIMITS[f.name])
     bad_type = F.lit(False)
     for f in fields:
-        c = F.col(f.name)
-        if f.kind == "int":
-            bad_type = bad_type | (c.isNotNull() & ~is_plain_integer(c))
-        elif f.kind == "float":
-            bad_type = bad_type | (c.isNotNull() & as_double(c).isNull())
-        elif f.kind == "datetime":
-            bad_type = bad_type | (c.isNotNull() & parse_timestamp(c).isNull())
+        bad_type = bad_type | breaks_type(f.kind, F.col(f.name))
     reasons = F.array_compact(F.array(
         F.when(F.coalesce(bad_type, F.lit(False)), F.lit("bad_type")),
         F.when(F.coalesce(null_key, F.lit(False)), F.lit("null_key")),
