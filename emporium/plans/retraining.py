@@ -15,7 +15,7 @@ from emporium.plans.segmentation import segment_selection
 from emporium.plans.write_back import append_results, run_time
 from emporium.session import new_workspace, run_side_by_side
 from emporium.sources.csv import read_csv, write_csv
-from emporium.sources.sinks import POINTER_FILE, current_version, write_text_atomically, written_once
+from emporium.sources.sinks import POINTER_FILE, write_text_atomically, written_once
 from emporium.sources.tables import Tables
 
 
@@ -36,17 +36,12 @@ def export_csv(df: DataFrame, path: str) -> int:
     return found["rows"]
 
 
-def read_export(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """An export of the latest complete run under ``root``."""
-    return read_csv(spark, f"{current_version(spark, f'{root}/exports')}/{name}", schema)
-
-
 def retrain(spark: SparkSession, source_dir: str, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Train and select forecasters, segmentations and anomaly detectors afresh; one row per exported table.
 
     The best models, the scaler and their metadata are saved in the run's own folder, the results are appended to their
-    tables under ``root/results``, and the exports of a run replace those of the run before in one step, when all are
-    written. The mean features of the best segments and the flagged days are exported as details of the best models.
+    tables under ``root/results``. The exports of a run replace those of the run before in one step, when all are written:
+    ``current_version(spark, f"{root}/exports")`` names their folder. The mean features of the best segments and the flagged days are exported as details of the best models.
     """
     stamp, run = run_time(run_ts), uuid.uuid4().hex
     t = Tables(spark, source_dir)
