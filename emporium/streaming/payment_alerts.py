@@ -1,6 +1,6 @@
 """Alerts on payments whose value lies far from the earlier payments of their type, while orders stream in.
 
-The stream's state remembers which payments have been counted, so a repeated message changes nothing. Counted payments
+The stream's state remembers each payment and the batch that counted it, so a repeated message changes nothing. Counted payments
 add to a small table of figures per type and day, kept anew after each batch. A payment is compared with the days before
 its own, which are complete when it arrives, so it does not matter where the stream is cut. A batch that runs again
 replaces its own figures and alerts.
@@ -8,20 +8,15 @@ replaces its own figures and alerts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emporium.functions.cleaning import BRONZE_NULL_TOKENS, as_double, nullify_tokens
 from emporium.session import DISK_STATE, new_workspace, session_settings
 from emporium.sources.messages import TOPIC_FIELDS, bronze_value, decode
 from emporium.streaming.daily_sales import _finished_batches
 
-PAYMENT = "order_id string, payment_sequential int, payment_type string, payment_value double, alert_date date"
-ALERTS = f"{PAYMENT}, z_score double"
+ALERTS = "order_id string, payment_sequential int, payment_type string, payment_value double, alert_date date, z_score double"
 DAYS = "payment_type string, date date, n long, total double, squares double, least double, most double"
 
 
@@ -36,18 +31,17 @@ def payment_messages(messages: DataFrame) -> DataFrame:
             .where((F.col("order_id") != "") & (F.abs("payment_value") < float("inf"))))
 
 
-def first_message(key: tuple[str, int], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest message of a payment that has not been counted before."""
-    if state.exists:
-        return
-    earliest = None
-    for batch in batches:
-        first = batch.sort_values(["sent", "partition", "offset"]).head(1)
-        place = tuple(first[["sent", "partition", "offset"]].iloc[0])
-        if earliest is None or place < earliest[0]:
-            earliest = place, first
-    state.update((True,))
-    yield earliest[1][["order_id", "payment_sequential", "payment_type", "payment_value", "alert_date"]]
+def first_messages(payments: DataFrame) -> DataFrame:
+    """The earliest message of each payment that no earlier batch of the stream has counted.
+
+    Within a batch the current time stands still, also when the batch runs again, so it tells batches apart: a payment is
+    new if its first and its latest message came at the same one.
+    """
+    columns = ["order_id", "payment_sequential", "payment_type", "payment_value", "alert_date"]
+    return (payments.withColumn("batch", F.current_timestamp()).groupBy("order_id", "payment_sequential")
+            .agg(F.min_by(F.struct(*columns), F.struct("sent", "partition", "offset")).alias("first"),
+                 F.min("batch").alias("counted"), F.max("batch").alias("latest"))
+            .where("counted = latest").select("first.*"))
 
 
 def merged(parts: DataFrame, *keys: str) -> DataFrame:
@@ -88,13 +82,11 @@ def start_payment_alerts(messages: DataFrame, root: str, checkpoint: str, thresh
         done = {number: path for number, path in _finished_batches(spark, f"{root}/days").items() if number < batch_id}
         before = spark.read.schema(DAYS).parquet(done[max(done)]) if done else spark.createDataFrame([], DAYS)
         days = f"{root}/days/batch={batch_id}"
-        merged(before.unionByName(day_figures(payments)), "payment_type", "date").coalesce(1).write.mode("overwrite").parquet(days)
+        merged(before.unionByName(day_figures(payments)), "payment_type", "date").repartition(1).write.mode("overwrite").parquet(days)
         alerts(payments, spark.read.schema(DAYS).parquet(days), threshold).write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
         payments.unpersist()
 
-    counted = payment_messages(messages).groupBy("order_id", "payment_sequential").applyInPandasWithState(
-        first_message, PAYMENT, "counted boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = counted.writeStream.outputMode("append").foreachBatch(judge).option("checkpointLocation", checkpoint)
+    writer = first_messages(payment_messages(messages)).writeStream.outputMode("update").foreachBatch(judge).option("checkpointLocation", checkpoint)
     with session_settings(messages.sparkSession, DISK_STATE):
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
