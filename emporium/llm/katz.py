@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,12 @@ RELIABLE = 5
 #: Count that each context keeps for words never seen after it, besides what discounts free.
 RESERVE = 0.5
 #: Tokens that a worker counts at a time, and those that one range of keys should hold.
-BLOCK_TOKENS, RANGE_TOKENS = 250_000, 1_000_000
-LEAST_RANGES, MOST_RANGES = 128, 16_384
+BLOCK_TOKENS, RANGE_TOKENS = 250_000, 4_000_000
+#: Every block has rows for every range, and every text has sums from every range. So that these don't grow with the
+#: square of the corpus, the number of ranges is bounded, and a range takes a large corpus in slices.
+LEAST_RANGES, MOST_RANGES = 64, 128
+#: Tokens of a slice of a range: to learn, their pairs are sorted together; to score, they stay packed.
+LEARN_TOKENS, SCORE_TOKENS = 2_000_000, 4_000_000
 #: An odd factor spreads keys evenly over the 32-bit numbers; the second undoes it, and the third is for 64 bits.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
@@ -67,12 +72,14 @@ def discounts(of: np.ndarray) -> np.ndarray:
 
 
 def to_bytes(numbers: np.ndarray) -> bytes:
-    """First bytes of all numbers, then all second ones and so on: small numbers compress to little."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """First bytes of all numbers, then all second ones and so on, compressed: small numbers take little. Their length comes first."""
+    data = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def from_bytes(data: bytes, dtype: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
 def keys_to_bytes(keys: np.ndarray) -> bytes:
@@ -243,9 +250,9 @@ def ranges_for(tokens: int) -> int:
     return min(max(1 << (tokens // RANGE_TOKENS).bit_length(), LEAST_RANGES), MOST_RANGES)
 
 
-def slices_for(tokens: int, ranges: int) -> int:
-    """Parts of the texts that each range takes separately, once there are more tokens than the ranges should hold."""
-    return 1 + tokens // (2 * RANGE_TOKENS * ranges)
+def slices_for(tokens: int, ranges: int, most: int) -> int:
+    """Parts of the texts that each range takes separately, so that it has about ``most`` tokens at a time."""
+    return 1 + tokens // (most * ranges)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -271,7 +278,7 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
     others = words.where(rest).select(code_of(F.col("word")).alias("code"), "n")
 
     ranges = ranges_for(tokens)
-    slices = slices_for(tokens, ranges)
+    slices = slices_for(tokens, ranges, LEARN_TOKENS)
     pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False)
     if slices > 1:
         pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, _COUNTS)
@@ -386,7 +393,7 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     """
     # The number of slices follows from the size of the texts, at about six bytes a token.
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_of("text"))), F.lit(0))).first()[0]
-    found = store(pair_scores(docs, model, slices_for(size // 6, model.ranges)), "pair-scores")
+    found = store(pair_scores(docs, model, slices_for(size // 6, model.ranges, SCORE_TOKENS)), "pair-scores")
     # Each word of a text is the first of one pair, so its own probability is added there.
     n, times, role = F.coalesce("n", F.lit(0)), F.col("tokens"), F.col("role")
     single = F.log10((n + 0.5) / F.lit(model.scale))
