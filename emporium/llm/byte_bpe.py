@@ -28,7 +28,7 @@ PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A worker forgets its remembered pieces and pairs beyond this many, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 64
 #: Stretches of at most so many bytes are leaves of the reduction.
 LEAF = 16
@@ -148,6 +148,21 @@ def unpack(data: bytes) -> array:
     return ids
 
 
+def once_in_a_row(work: Callable) -> Callable:
+    """``work``, done once for equal values that follow each other, as copies of a text do in a mix; null gives null."""
+    last = result = None
+
+    def call(value):
+        nonlocal last, result
+        if value is None:
+            return None
+        if value != last:
+            last, result = value, work(value)
+        return result
+
+    return call
+
+
 def byte_bpe(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions that encode a text to packed ids and decode packed ids to bytes.
 
@@ -159,14 +174,16 @@ def byte_bpe(spark: SparkSession, ranks: dict[bytes, int]) -> tuple[Callable[[Co
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
+        packed = once_in_a_row(lambda text: pack(codec.encode(text)))
         for texts in batches:
-            yield pd.Series([None if text is None else pack(codec.encode(text)) for text in texts], dtype=object)
+            yield pd.Series([packed(text) for text in texts], dtype=object)
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
+        text_bytes = once_in_a_row(lambda ids: codec.decode(unpack(ids)))
         for packed in batches:
-            yield pd.Series([None if ids is None else codec.decode(unpack(ids)) for ids in packed], dtype=object)
+            yield pd.Series([text_bytes(ids) for ids in packed], dtype=object)
 
     return encode, decode
 

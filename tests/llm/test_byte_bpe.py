@@ -38,3 +38,10 @@ def test_documents_of_any_kind(spark, reference):
     got = sorted((r.doc_id, r.n_tokens, list(byte_bpe.unpack(bytes(r.token_ids)))) for r in byte_bpe.tokenized(docs, RANKS).collect())
     assert got == sorted((i, len(ids), ids) for i, text, _ in rows for ids in [reference.encode_ordinary(text or "")])
     assert byte_bpe.tokenized(docs.limit(0), RANKS).count() == 0
+
+
+def test_copies_side_by_side_are_encoded_once():
+    done = []
+    encode = byte_bpe.once_in_a_row(lambda text: done.append(text) or text.upper())
+    assert [encode(text) for text in ["a", "a", None, "a", "", "", "b", "a"]] == ["A", "A", None, "A", "", "", "B", "A"]
+    assert done == ["a", "", "b", "a"]
