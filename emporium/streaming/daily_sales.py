@@ -75,14 +75,18 @@ def read_daily_sales(spark: SparkSession, root: str, before: int | None = None)
     return spark.read.schema(DAILY).parquet(finished[max(finished)]) if finished else spark.createDataFrame([], DAILY)
 
 
+def daily_totals(parts: DataFrame) -> DataFrame:
+    """The days with items in one partition. They are summed before they are brought there: one task has not to hold all groups."""
+    total = parts.groupBy("purchase_date").agg(*[F.sum(c).alias(c) for c in ("orders", "items", "revenue")])
+    return total.where("items > 0").repartition(1)
+
+
 def start_daily_sales(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True, processing_time: str = "10 seconds"):
     """Keep the daily table under ``root`` current; a batch that runs again replaces its own table."""
     def add(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         changed = changes.select(F.to_date("day").alias("purchase_date"), "orders", "items", "revenue")
-        total = read_daily_sales(spark, root, batch_id).unionByName(changed).groupBy("purchase_date").agg(
-            *[F.sum(c).alias(c) for c in ("orders", "items", "revenue")])
-        total.where("items > 0").coalesce(1).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        daily_totals(read_daily_sales(spark, root, batch_id).unionByName(changed)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     changes = sales_messages(messages).groupBy("order_id").applyInPandasWithState(
         update_order, "day string, orders long, items long, revenue double", "sales string", "update", GroupStateTimeout.NoTimeout)

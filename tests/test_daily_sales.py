@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emporium.session import new_workspace
 from emporium.sources.messages import bronze_rows, file_stream
 from emporium.sources.tables import Tables
-from emporium.streaming.daily_sales import read_daily_sales, start_daily_sales, stream_daily_sales_job
+from emporium.streaming.daily_sales import DAILY, daily_totals, read_daily_sales, start_daily_sales, stream_daily_sales_job
 
 
 def expected(messages):
@@ -35,3 +35,11 @@ def test_batches_in_mixed_order_and_a_restart(spark, odd_dir):
         parts.where(F.col("part").isin(2 * turn, 2 * turn + 1)).repartition("part").drop("part").write.mode("append").parquet(f"{root}/in")
         start_daily_sales(file_stream(spark, f"{root}/in", max_files_per_trigger=1), f"{root}/daily", f"{root}/checkpoint").awaitTermination()
     assert_rows_equal(rows_of_spark(read_daily_sales(spark, f"{root}/daily")), rows_of_spark(expected(messages)))
+
+
+def test_days_are_summed_before_they_meet_in_one_task(spark, capsys):
+    parts = spark.createDataFrame([(None, 1, 2, 3.0), (None, -1, -2, -3.0)], DAILY)
+    totals = daily_totals(parts)
+    assert totals.count() == 0 and totals.rdd.getNumPartitions() == 1
+    totals.explain()
+    assert "Coalesce" not in capsys.readouterr().out
