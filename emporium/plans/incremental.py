@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from emporium.operators.rows import distinct_rows
 from emporium.plans.bulk import FACT_PARTITION
 from emporium.plans.warehouse import FACT_COLUMNS, FACT_ORDER_ITEMS_SQL, build_fact
-from emporium.session import new_workspace, run_side_by_side
+from emporium.session import new_workspace, run_side_by_side, session_settings
 from emporium.sources.sinks import has_data_files, path_exists, read_text, write_text_atomically, written_once
 from emporium.sources.tables import ORDER_TABLES, SPECS, Tables
 
 STATE_FILE = "_STATE"
+#: A load joins many tables, and each broadcast passes through the driver; only what stays small there is broadcast.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1m"}
 
 
 def month_number(column: str | Column) -> Column:
@@ -109,8 +111,9 @@ def apply_load(arrived: dict[str, DataFrame], fact_root: str, load: int) -> dict
 
 def incremental_refresh(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Land the order tables and apply them month by month to an empty fact; one row for each load."""
-    arrived = land_monthly(tables, f"{root}/landing")
-    rows = [(load, *apply_load(arrived, f"{root}/fact", load).values()) for load in loads_of(arrived)]
+    with session_settings(spark, SMALL_BROADCASTS):
+        arrived = land_monthly(tables, f"{root}/landing")
+        rows = [(load, *apply_load(arrived, f"{root}/fact", load).values()) for load in loads_of(arrived)]
     return spark.createDataFrame(rows, "load int, orders_touched long, fact_rows_written long, fact_rows_total long, reviewed_rows long").select(
         F.make_date((F.col("load") / 100).cast("int"), F.col("load") % 100, F.lit(1)).alias("load_month"),
         "orders_touched", "fact_rows_written", "fact_rows_total", "reviewed_rows")

@@ -38,3 +38,12 @@ def test_untouched_months_stay_and_the_fact_ends_complete(spark, first_months):
     after = incremental.read_state(spark, f"{root}/fact")
     assert str(loads[0]) in before["months"] and before["months"][str(loads[0])] == after["months"][str(loads[0])]
     assert_rows_equal(rows_of_spark(incremental.read_months(spark, after), FACT_COLUMNS), rows_of_spark(fact_from_tables(tables), FACT_COLUMNS))
+
+
+def test_loads_broadcast_only_small_tables_and_leave_the_setting(spark, first_months, monkeypatch):
+    key, seen = "spark.sql.autoBroadcastJoinThreshold", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(incremental, "land_monthly", lambda tables, root: seen.append(spark.conf.get(key)) or {})
+    monkeypatch.setattr(incremental, "loads_of", lambda arrived: [])
+    assert incremental.incremental_refresh(spark, {}, "unused").count() == 0
+    assert seen == ["1m"] and spark.conf.get(key) == before
