@@ -39,8 +39,8 @@ BLOCK_TOKENS, RANGE_TOKENS = 250_000, 4_000_000
 #: Every block has rows for every range, and every text has sums from every range. So that these don't grow with the
 #: square of the corpus, the number of ranges is bounded, and a range takes a large corpus in slices.
 LEAST_RANGES, MOST_RANGES = 64, 128
-#: Tokens of a slice of a range: to learn, their pairs are sorted together; to score, they stay packed.
-LEARN_TOKENS, SCORE_TOKENS = 2_000_000, 4_000_000
+#: Tokens of a slice of a range, whose pairs are sorted together.
+SLICE_TOKENS = 2_000_000
 #: An odd factor spreads keys evenly over the 32-bit numbers; the second undoes it, and the third is for 64 bits.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
@@ -250,9 +250,9 @@ def ranges_for(tokens: int) -> int:
     return min(max(1 << (tokens // RANGE_TOKENS).bit_length(), LEAST_RANGES), MOST_RANGES)
 
 
-def slices_for(tokens: int, ranges: int, most: int) -> int:
-    """Parts of the texts that each range takes separately, so that it has about ``most`` tokens at a time."""
-    return 1 + tokens // (most * ranges)
+def slices_for(tokens: int, ranges: int) -> int:
+    """Parts of the texts that each range takes separately, so that it has about ``SLICE_TOKENS`` at a time."""
+    return 1 + tokens // (SLICE_TOKENS * ranges)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
     others = words.where(rest).select(code_of(F.col("word")).alias("code"), "n")
 
     ranges = ranges_for(tokens)
-    slices = slices_for(tokens, ranges, LEARN_TOKENS)
+    slices = slices_for(tokens, ranges)
     pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False)
     if slices > 1:
         pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, _COUNTS)
@@ -391,9 +391,10 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` adds up the words' own probabilities, ``score`` those of Katz's model. A null or empty text
     is its end alone. Rows may repeat; other columns are ignored, and an empty table gives an empty one.
     """
-    # The number of slices follows from the size of the texts, at about six bytes a token.
+    # The number of slices follows from the size of the texts, at about six bytes a token. As scoring
+    # leaves pairs packed, a slice can hold twice as many as in training.
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_of("text"))), F.lit(0))).first()[0]
-    found = store(pair_scores(docs, model, slices_for(size // 6, model.ranges, SCORE_TOKENS)), "pair-scores")
+    found = store(pair_scores(docs, model, slices_for(size // 12, model.ranges)), "pair-scores")
     # Each word of a text is the first of one pair, so its own probability is added there.
     n, times, role = F.coalesce("n", F.lit(0)), F.col("tokens"), F.col("role")
     single = F.log10((n + 0.5) / F.lit(model.scale))

@@ -204,4 +204,4 @@ def test_personal_data_across_the_border_of_stretches():
 def test_key_ranges_do_not_grow_with_the_square_of_the_corpus():
     sizes = [(katz.ranges_for(tokens), tokens) for tokens in (0, 10**8, 10**9, 10**11)]
     assert all(katz.LEAST_RANGES <= ranges <= katz.MOST_RANGES <= 128 for ranges, _ in sizes)
-    assert all(tokens / ranges / katz.slices_for(tokens, ranges, katz.LEARN_TOKENS) <= katz.LEARN_TOKENS for ranges, tokens in sizes)
+    assert all(tokens / ranges / katz.slices_for(tokens, ranges) <= katz.SLICE_TOKENS for ranges, tokens in sizes)
