@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from emporium.operators.rows import distinct_rows
 from emporium.plans.bulk import FACT_PARTITION
 from emporium.plans.warehouse import FACT_COLUMNS, FACT_ORDER_ITEMS_SQL, build_fact
-from emporium.session import new_workspace, run_side_by_side, session_settings
+from emporium.session import SMALL_BROADCASTS, new_workspace, run_side_by_side, session_settings
 from emporium.sources.sinks import has_data_files, path_exists, read_text, write_text_atomically, written_once
 from emporium.sources.tables import ORDER_TABLES, SPECS, Tables
 
 STATE_FILE = "_STATE"
-#: A load joins many tables, and each broadcast passes through the driver; only what stays small there is broadcast.
-SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1m"}
 
 
 def month_number(column: str | Column) -> Column:

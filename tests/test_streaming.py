@@ -122,6 +122,19 @@ def test_replaying_a_round_changes_nothing(spark):
     assert ops.stored(spark, root, "topic_order_items").count() == 1
 
 
+def test_rounds_broadcast_only_small_tables_and_leave_the_setting(spark, monkeypatch):
+    key, seen, write = "spark.sql.autoBroadcastJoinThreshold", set(), ops._write
+    before = spark.conf.get(key)
+
+    def watched(df, path, rid):
+        seen.add(df.sparkSession.conf.get(key))
+        write(df, path, rid)
+
+    monkeypatch.setattr(ops, "_write", watched)
+    ops.process_round(spark, f"{new_workspace(spark, 'broadcast-test')}/store", ops.round_id(0), _batch(spark, [_order("a"), _item("a")]))
+    assert seen == {"1m"} and spark.conf.get(key) == before
+
+
 def test_gold_refresh_equals_fact_over_bronze(spark, small_dir):
     ws = new_workspace(spark, "gold-test")
     from emporium.streaming.gold import start_gold
