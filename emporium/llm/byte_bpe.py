@@ -40,6 +40,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class Pieces(dict):
+    """Packed ids of the pieces met lately; others are encoded when they are asked for.
+
+    When half of what may be remembered is full, it becomes the earlier half, from which pieces still in use return.
+    """
+
+    def __init__(self, encode: Callable[[str], array]):
+        super().__init__()
+        self.encode = encode
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.earlier.get(piece) or self.encode(piece).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.earlier = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encode and decode texts with one table of ranks."""
 
@@ -47,27 +68,26 @@ class Codec:
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PIECE).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces = Pieces(self.ids_of_piece)
         self.fitting: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Encode a window in one go: merge the pair of lowest rank, from left to right, until none is left."""
         get, none = self.ranks.get, len(self.ranks) << 1
         parts = [data[i:i + 1] for i in range(len(data))]
-        pairs = [get(a + b, none) for a, b in zip(parts, parts[1:])]
+        pairs = [get(data[i:i + 2], none) for i in range(len(data) - 1)]
         while pairs and (lowest := min(pairs)) < none:
             token, at = self.token_bytes[lowest], pairs.index(lowest)
-            while True:
+            pairs.append(lowest)  # where the search for further such pairs ends
+            while at < len(pairs) - 1:
                 parts[at] = token
                 del parts[at + 1], pairs[at]
                 if at:
                     pairs[at - 1] = get(parts[at - 1] + token, none)
-                if at < len(pairs):
+                if at < len(pairs) - 1:
                     pairs[at] = get(token + parts[at + 1], none)
-                try:
-                    at = pairs.index(lowest, at)
-                except ValueError:
-                    break
+                at = pairs.index(lowest, at)
+            pairs.pop()
         return [self.ranks[part] for part in parts]
 
     def fits(self, left: int, right: int) -> bool:
@@ -101,20 +121,13 @@ class Codec:
         middle = len(data) // 2
         return self.join(self.encode_piece(data[:middle]), self.encode_piece(data[middle:]))
 
+    def ids_of_piece(self, piece: str) -> array:
+        data = piece.encode()
+        return array("I", (self.ranks[data],) if data in self.ranks else self.encode_piece(data))
+
     def encode(self, text: str) -> array:
         """Token ids of a text; pieces never merge with each other, so theirs are simply lined up."""
-        ids, pieces = array("I"), self.pieces
-        for piece in self.split(text):
-            known = pieces.get(piece)
-            if known is None:
-                data = piece.encode()
-                known = (self.ranks[data],) if data in self.ranks else tuple(self.encode_piece(data))
-                if len(piece) <= LONGEST_REMEMBERED:
-                    if len(pieces) >= REMEMBERED:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids.extend(known)
-        return ids
+        return array("I", b"".join(map(self.pieces.__getitem__, self.split(text))))
 
     def decode(self, ids) -> bytes:
         """Bytes of a sequence of ids: those of its halves, one after the other."""

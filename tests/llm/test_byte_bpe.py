@@ -45,3 +45,13 @@ def test_copies_side_by_side_are_encoded_once():
     encode = byte_bpe.once_in_a_row(lambda text: done.append(text) or text.upper())
     assert [encode(text) for text in ["a", "a", None, "a", "", "", "b", "a"]] == ["A", "A", None, "A", "", "", "B", "A"]
     assert done == ["a", "", "b", "a"]
+
+
+def test_pieces_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 8)
+    encoded = []
+    pieces = byte_bpe.Pieces(lambda piece: encoded.append(piece) or byte_bpe.array("I", [len(piece)]))
+    for i in range(100):
+        assert pieces[" often"] == byte_bpe.array("I", [6]).tobytes() and pieces[f"rare{i:02}"]
+        assert len(pieces) + len(pieces.earlier) <= 8
+    assert encoded.count(" often") == 1 and len(encoded) == 101
