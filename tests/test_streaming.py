@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import messages as batch_rules
 from emporium.plans.warehouse import FACT_ORDER_ITEMS_SQL, build_fact
-from emporium.session import new_workspace
+from emporium.session import new_workspace, session_settings
 from emporium.sources.messages import MESSAGE_SCHEMA, TOPICS
 from emporium.sources.tables import Tables
 from emporium.streaming import jobs
@@ -135,6 +135,16 @@ def test_rounds_broadcast_only_small_tables_and_leave_the_setting(spark, monkeyp
     assert seen == {"1m"} and spark.conf.get(key) == before
 
 
+@pytest.mark.parametrize("rows, broadcast", [(1000, True), (30_000, False)])
+def test_only_the_keys_of_small_rounds_are_broadcast(spark, capsys, rows, broadcast):
+    keys = spark.range(rows).withColumnRenamed("id", "order_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = ops._stored_among(keys, keys, ["order_id"])
+        found.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+        assert found.count() == rows
+
+
 def test_gold_refresh_equals_fact_over_bronze(spark, small_dir):
     ws = new_workspace(spark, "gold-test")
     from emporium.streaming.gold import start_gold
