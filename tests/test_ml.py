@@ -284,3 +284,17 @@ def test_every_tree_draws_its_rows_from_the_whole_table(spark):
     rows, size = draw_samples(spark.range(20_000).withColumn("x", F.col("id").cast("double")), ["id"], ["x"], 3, 50, seed=1)
     drawn = [r.x for r in rows.collect()]
     assert size == 50 and len(drawn) == 150 and min(drawn) < 2_000 and max(drawn) > 18_000
+
+
+def test_kmeans_caches_its_rows_itself(spark, monkeypatch):
+    levels, fit = [], seg.KMeans.fit
+
+    def watched(self, data):
+        levels.append(data.storageLevel)
+        return fit(self, data)
+
+    monkeypatch.setattr(seg.KMeans, "fit", watched)
+    people = spark.range(40).select(*[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(seg.RFM_FEATURES)])
+    (k, seed, model), = seg.fit_kmeans_candidates(people, ks=(2,), restarts=2)
+    assert k == 2 and len(model.clusterCenters()) == 2
+    assert len(levels) == 2 and not any(level.useMemory or level.useDisk for level in levels)
