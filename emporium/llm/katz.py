@@ -10,7 +10,8 @@ one of those is frequent, such a join has no hot keys.
 
 The pairs grow with the corpus, so they are never held whole. They are dealt into ranges of their keys. Workers count
 the pairs of a block of texts before they send them to their ranges, both to learn and to score: there the pairs of
-the texts meet the learnt counts, and only sums per text and what rarer words still lack come back.
+the texts meet the learnt counts, and only the sums of each block's texts, packed into one row, and what rarer words
+still lack come back.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ SPREAD_LONG = np.uint64(0x9E3779B97F4A7C15)
 END = "\n"
 _WORDS = re.compile(WORD).findall
 _COUNTS = "range int, keys binary, before binary, word binary, times binary"
-_BLOCKS = f"{_COUNTS}, slice int, owners binary, texts binary"
+_BLOCKS = f"{_COUNTS}, slice int, owners binary, first long, size int, texts binary"
 
 
 def words_of(text: Column) -> Column:
@@ -131,12 +133,13 @@ def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices:
     """Counted pairs of ``texts`` (``key``, ``text``) a block and range of keys, for each text or for all of a block.
 
     Pairs of two frequent words are packed into ``keys``; those with another word are in rows of their own, which
-    have ``before`` and ``word`` instead.
+    have ``before`` and ``word`` instead. The ``size`` texts of a block are numbered from ``first``, ``owners`` are
+    places among them, and one row of each block has their keys as ``texts``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(ids)
     starts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 32) // ranges)
 
-    def deal(keys: list[int], lines: list[np.ndarray]) -> pd.DataFrame:
+    def deal(first_text: int, keys: list[int], lines: list[np.ndarray]) -> pd.DataFrame:
         owners = np.repeat(np.arange(len(lines), dtype=np.uint64) * by_text, [len(line) - 1 for line in lines])
         before, word = np.concatenate([line[:-1] for line in lines]), np.concatenate([line[1:] for line in lines])
         keys, rows = np.array(keys, np.int64), []
@@ -144,9 +147,8 @@ def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices:
         def add(cuts: list[int], owners: np.ndarray, times: np.ndarray, pairs: Callable[[slice], tuple]) -> None:
             for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    present, owner = np.unique(owners[a:b], return_inverse=True)
                     rows.append((number, *pairs(slice(a, b)), to_bytes(times[a:b].astype(np.int64)), int(keys[0] % slices),
-                                 to_bytes(owner.astype(np.uint32)), keys[present].tobytes()))
+                                 to_bytes(owners[a:b]), first_text, len(keys), None if rows else keys.tobytes()))
 
         frequent = (before >= 0) & (word >= 0)
         packed = (before[frequent] << 16 | word[frequent]).astype(np.uint32) * np.uint32(SPREAD)
@@ -163,21 +165,22 @@ def pairs_in_ranges(texts: DataFrame, ids: dict[str, int], ranges: int, slices:
         times, key, before, word = np.diff(first, append=len(key)), key[first], before[first], word[first]
         add([0, *np.searchsorted(key, starts << np.uint64(32)), len(key)], owners[first], times,
             lambda part: (None, codes_to_bytes(before[part]), codes_to_bytes(word[part])))
-        return pd.DataFrame(rows, columns=["range", "keys", "before", "word", "times", "slice", "owners", "texts"])
+        return pd.DataFrame(rows, columns=["range", "keys", "before", "word", "times", "slice", "owners", "first", "size", "texts"])
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, keys, lines, size = Codes(shared.value), [], [], 0
+        codes, keys, lines, size, first = Codes(shared.value), [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                words = [END, *_WORDS(text), END]  # a text begins after the end of another
+                # A text begins after the end of another. As bytes, only A-Z have a lower case.
+                words = [END, *_WORDS(text.encode().lower().decode()), END]
                 lines.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
                 keys.append(key)
                 size += len(words)
                 if size >= BLOCK_TOKENS:
-                    yield deal(keys, lines)
-                    keys, lines, size = [], [], 0
+                    yield deal(first, keys, lines)
+                    keys, lines, size, first = [], [], 0, first + len(keys)
         if keys:
-            yield deal(keys, lines)
+            yield deal(first, keys, lines)
 
     return texts.mapInPandas(count, _BLOCKS)
 
@@ -256,8 +259,8 @@ def slices_for(tokens: int, ranges: int) -> int:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Texts in lower case, and a hash of id and text that finds a row again."""
-    return docs.select(F.xxhash64("doc_id", text_of("text")).alias("key"), lower_ascii(text_of("text")).alias("text"))
+    """Texts, and a hash of id and text that finds a row again."""
+    return docs.select(F.xxhash64("doc_id", text_of("text")).alias("key"), text_of("text").alias("text"))
 
 
 def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
@@ -279,7 +282,7 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
 
     ranges = ranges_for(tokens)
     slices = slices_for(tokens, ranges)
-    pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False)
+    pairs = pairs_in_ranges(keyed_texts(docs), ids, ranges, slices, by_text=False).drop("owners", "first", "size", "texts")
     if slices > 1:
         pairs = pairs.groupBy("range", "slice").applyInPandas(add_up, _COUNTS)
     pairs = store(pairs.groupBy("range").applyInPandas(add_up, _COUNTS), "pair-counts")
@@ -334,12 +337,13 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> Model:
 
 
 def pair_scores(docs: DataFrame, model: Model, slices: int) -> DataFrame:
-    """Sums of each text (``key``) over its pairs, and rows with the ``code`` of a word whose weights they still lack.
+    """Sums of the texts of a block (from number ``text``) over their pairs in a range, and rows with the ``code`` of a word whose weights a text still lacks.
 
     There ``role`` says what for: the first word of a pair that training saw (1) or did not (2), or the second word
-    of one that it did not see (3).
+    of one that it did not see (3). With role 0, ``sums`` has tokens, known ones, base and score of each text.
     """
-    asked = pairs_in_ranges(keyed_texts(docs), model.ids, model.ranges, slices, by_text=True)
+    # A task that runs again must number the same texts alike, in whatever order they come.
+    asked = pairs_in_ranges(keyed_texts(docs).sortWithinPartitions("key"), model.ids, model.ranges, slices, by_text=True)
     learnt = model.pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     weights = model.weights
 
@@ -348,7 +352,7 @@ def pair_scores(docs: DataFrame, model: Model, slices: int) -> DataFrame:
         return np.where(keys[at] == pairs, counts[at], 0)
 
     def look_up(group: pd.DataFrame) -> pd.DataFrame:
-        table, log_single = group["texts"].isna(), np.log10(weights.single)
+        table, log_single = group["first"].isna(), np.log10(weights.single)
         packed = keys, counts = np.zeros(1, np.uint32), np.zeros(1, np.int64)
         others = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         for row in group[table].itertuples():
@@ -357,10 +361,10 @@ def pair_scores(docs: DataFrame, model: Model, slices: int) -> DataFrame:
             else:
                 before, word, counts = unpacked(row)
                 others = mixed(before, word), counts
-        parts = [pd.DataFrame({"key": np.zeros(0, np.int64), "code": np.zeros(0, np.int64), "role": np.zeros(0, np.int32), "tokens": np.zeros(0, np.int64),
-                               "known": np.zeros(0, np.int64), "base": np.zeros(0), "score": np.zeros(0)})]
-        for row in group[~table].itertuples():
-            texts, owners = np.frombuffer(row.texts, np.int64), from_bytes(row.owners, np.uint32)
+        sums, texts, parts = {}, {}, []
+        asking = group[~table].astype({"first": np.int64, "size": np.int64})
+        for row, first, size in zip(asking.itertuples(), asking["first"], asking["size"]):
+            owners = from_bytes(row.owners, np.uint32)
             if row.keys is not None:
                 pairs, times = keys_from_bytes(row.keys), from_bytes(row.times, np.int64)
                 before, word = words_of_keys(pairs)
@@ -374,15 +378,25 @@ def pair_scores(docs: DataFrame, model: Model, slices: int) -> DataFrame:
                 each[b] += log_single[word[b]]
                 base[a] = log_single[before[a]]
                 for lacking, code, role in ((~a, before, np.where(seen > 0, 1, 2)), ((seen == 0) & (word < 0), word, np.full(len(seen), 3))):
-                    parts.append(pd.DataFrame({"key": texts[owners[lacking]], "code": code[lacking], "role": role[lacking], "tokens": times[lacking],
-                                               "known": 0, "base": 0.0, "score": 0.0}))
-            tokens, known, base, score = (np.bincount(owners, x, minlength=len(texts)) for x in (times, known, base * times, each * times))
-            parts.append(pd.DataFrame({"key": texts, "code": 0, "role": 0, "tokens": tokens.astype(np.int64), "known": known.astype(np.int64),
-                                       "base": base, "score": score}))
-        return pd.concat(parts)
+                    parts.append(pd.DataFrame({"text": first + owners[lacking].astype(np.int64), "code": code[lacking], "role": role[lacking],
+                                               "tokens": times[lacking], "sums": None, "texts": None}))
+            sums[first] = sums.get(first, 0) + np.stack([np.bincount(owners, x, minlength=size) for x in (times, known, base * times, each * times)])
+            if row.texts is not None:
+                texts[first] = row.texts
+        parts.append(pd.DataFrame([(first, 0, 0, 0, to_bytes(x.ravel()), texts.get(first)) for first, x in sums.items()],
+                                  columns=["text", "code", "role", "tokens", "sums", "texts"]))
+        return pd.concat(part for part in parts if len(part)) if sums else parts[0]
 
     return (asked.unionByName(learnt, allowMissingColumns=True).groupBy("range", "slice")
-            .applyInPandas(look_up, "key long, code long, role int, tokens long, known long, base double, score double"))
+            .applyInPandas(look_up, "text long, code long, role int, tokens long, sums binary, texts binary"))
+
+
+def add_ranges(group: pd.DataFrame) -> pd.DataFrame:
+    """The texts of a block, with their sums over all ranges."""
+    keys = np.frombuffer(group["texts"].dropna().iloc[0], np.int64)
+    tokens, known, base, score = sum(from_bytes(data, np.float64) for data in group["sums"]).reshape(4, -1)
+    return pd.DataFrame({"text": group["text"].iloc[0] + np.arange(len(keys)), "key": keys, "tokens": tokens.astype(np.int64), "known": known.astype(np.int64),
+                         "base": base, "score": score})
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -400,15 +414,16 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
     single = F.log10((n + 0.5) / F.lit(model.scale))
     score = F.when(role == 1, -F.log10(n + RESERVE)).when(role == 2, F.log10(F.coalesce("backoff", F.lit(1.0)))).otherwise(single)
     lacking = (found.where("role > 0").join(model.others, "code", "left")
-               .select("key", F.lit(0).cast("long").alias("tokens"), F.when((role < 3) & (n > 0), times).otherwise(0).alias("known"),
+               .select("text", F.lit(None).cast("long").alias("key"), F.lit(0).cast("long").alias("tokens"),
+                       F.when((role < 3) & (n > 0), times).otherwise(0).alias("known"),
                        F.when(role < 3, times * single).otherwise(0.0).alias("base"), (times * score).alias("score")))
-    sums = (found.where("role = 0").select("key", "tokens", "known", "base", "score").unionByName(lacking)
-            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")]))
-    # Rows that repeat both id and text share a key and its sums.
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text_of("text")).alias("key")).groupBy("key").agg(F.any_value("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    each = [(F.col(c) / F.col("copies")).cast(kind).alias(name) for c, kind, name in
-            (("tokens", "long", "n_tokens"), ("known", "long", "n_known"), ("base", "double", "base_score"), ("score", "double", "score"))]
-    return rows.join(sums, "key").select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"), *each)
+    sums = (found.where("role = 0").select("text", "sums", "texts").groupBy("text")
+            .applyInPandas(add_ranges, "text long, key long, tokens long, known long, base double, score double").unionByName(lacking)
+            .groupBy("text").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")]))
+    # Rows that repeat both id and text share a key, and each of them has the same sums.
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text_of("text")).alias("key"))
+    return rows.join(sums.dropDuplicates(["key"]), "key").select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
+                                                                 F.col("base").alias("base_score"), "score")
 
 
 def held_out() -> Column:

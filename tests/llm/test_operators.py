@@ -205,3 +205,10 @@ def test_key_ranges_do_not_grow_with_the_square_of_the_corpus():
     sizes = [(katz.ranges_for(tokens), tokens) for tokens in (0, 10**8, 10**9, 10**11)]
     assert all(katz.LEAST_RANGES <= ranges <= katz.MOST_RANGES <= 128 for ranges, _ in sizes)
     assert all(tokens / ranges / katz.slices_for(tokens, ranges) <= katz.SLICE_TOKENS for ranges, tokens in sizes)
+
+
+def test_ranges_send_one_row_of_sums_a_block(spark):
+    texts = [" ".join(f"w{(7 * i + j) % 50}" for j in range(40)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = katz.train(docs)
+    assert 0 < katz.pair_scores(docs, model, 1).count() <= model.ranges
