@@ -283,3 +283,17 @@ def test_bronze_counts_equal_a_plain_python_reading(spark, small_dir, bronze_roo
         expected[m.topic] = (written + ok, rejected + (not ok))
     got = {r.topic: (r.rows_written, r.rows_rejected) for r in bronze_counts(spark, bronze_root).collect()}
     assert got == expected
+
+
+def test_dual_sink_runs_one_stream_at_a_time(spark, monkeypatch):
+    folder = new_workspace(spark, "messages")
+    _batch(spark, [_order("o1"), _item("o1")]).write.parquet(f"{folder}/topic_messages.parquet")
+    start, running = ops.start_operational, []
+
+    def started(*args):
+        running.extend(spark.streams.active)
+        return start(*args)
+
+    monkeypatch.setattr(ops, "start_operational", started)
+    assert {r.topic: r.bronze_rows for r in jobs.stream_dual_sink_job(spark, folder).collect()}["topic_orders"] == 1
+    assert not running
